@@ -1,0 +1 @@
+"""Reference SQL, in DuckDB's dialect, stating what some jobs return."""
