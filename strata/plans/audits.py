@@ -27,6 +27,59 @@ from strata.sources.workspace import workspace
 
 CDC_PIPELINE = "customer_cdc_apply"
 
+# Reference SQL (DuckDB) for the jobs of this module.
+
+RAW_CHANGE_COUNTS_SQL = (
+    "SELECT count(*) AS source_count, count(*) FILTER (WHERE operation = 'I') AS insert_count, "
+    "count(*) FILTER (WHERE operation = 'U') AS update_count, "
+    "count(*) FILTER (WHERE operation = 'D') AS delete_count FROM customer_cdc"
+)
+
+RAW_CHANGE_COUNTS_PER_FILE_SQL = (
+    "SELECT batch_id, count(*) AS source_count, count(*) FILTER (WHERE operation = 'I') AS insert_count, "
+    "count(*) FILTER (WHERE operation = 'U') AS update_count, "
+    "count(*) FILTER (WHERE operation = 'D') AS delete_count FROM customer_cdc GROUP BY batch_id"
+)
+
+CURRENT_AND_PREVIOUS_COUNTS_SQL = (
+    "WITH v AS (SELECT max(version) AS current_version FROM version_history) "
+    "SELECT current_version, "
+    "(SELECT count(*) FROM silver_versions WHERE version = current_version - 1) AS target_before_count, "
+    "(SELECT count(*) FROM silver_versions WHERE version = current_version) AS target_after_count FROM v"
+)
+
+RECONCILED_COUNTS_SQL = (
+    "SELECT target_before_count, target_after_count, insert_count, delete_count, "
+    "target_before_count + insert_count - delete_count AS expected_target_after_count, "
+    "CASE WHEN target_before_count + insert_count - delete_count = target_after_count "
+    "THEN 'PASSED' ELSE 'FAILED' END AS reconciliation_status "
+    f"FROM ({CURRENT_AND_PREVIOUS_COUNTS_SQL}), ({RAW_CHANGE_COUNTS_SQL})"
+)
+
+NEWEST_AUDIT_RECORDS_SQL = (
+    "SELECT * FROM audit_history ORDER BY run_timestamp DESC, pipeline_name ASC, source_count ASC LIMIT 20"
+)
+
+RECONCILED_VERSIONS_SQL = (
+    "WITH h AS (SELECT version, applied_through, lag(applied_through) OVER (ORDER BY version) AS since, "
+    "lag(version) OVER (ORDER BY version) AS prev FROM version_history), "
+    "spans AS (SELECT version, applied_through, since FROM h WHERE prev = version - 1), "
+    "n AS (SELECT version, count(*) AS n FROM silver_versions GROUP BY version), "
+    "f AS (SELECT c.batch_id, count(*) FILTER (WHERE operation = 'I') AS i, "
+    "count(*) FILTER (WHERE operation = 'D') AS d FROM customer_cdc c GROUP BY c.batch_id), "
+    "per AS (SELECT s.version, coalesce(sum(f.i), 0)::BIGINT AS insert_count, "
+    "coalesce(sum(f.d), 0)::BIGINT AS delete_count FROM spans s "
+    "LEFT JOIN batch_manifest m ON m.landed_at > s.since AND m.landed_at <= s.applied_through "
+    "LEFT JOIN f ON f.batch_id = m.batch_id GROUP BY s.version), "
+    "c AS (SELECT s.version, coalesce(b.n, 0) AS target_before_count, "
+    "coalesce(a.n, 0) AS target_after_count, per.insert_count, per.delete_count "
+    "FROM spans s LEFT JOIN n b ON b.version = s.version - 1 LEFT JOIN n a ON a.version = s.version "
+    "JOIN per ON per.version = s.version) "
+    "SELECT *, target_before_count + insert_count - delete_count AS expected_target_after_count, "
+    "CASE WHEN target_before_count + insert_count - delete_count = target_after_count "
+    "THEN 'PASSED' ELSE 'FAILED' END AS reconciliation_status FROM c"
+)
+
 
 def change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Total, insert, update and delete counts of the raw change events."""

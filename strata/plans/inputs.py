@@ -166,3 +166,59 @@ def fits_broadcast(spark: SparkSession, m: Materialized) -> bool:
 def distinct_batches(df: DataFrame) -> list[int]:
     """The file ids present in a table of lines (one small aggregate)."""
     return [r[0] for r in df.select(BATCH).distinct().orderBy(BATCH).collect()]
+
+
+# Reference SQL (DuckDB dialect) over the source tables registered as views
+# under their names. The fragments below are shared by the statements that
+# sit beside each job.
+
+RECORD_LIST = ", ".join(RECORD_COLUMNS)
+
+# Record columns as cleaning leaves them: text trimmed of spaces only,
+# status trimmed and upper-cased.
+CLEANED_RECORD_SQL = (
+    "customer_id, trim(first_name, ' ') AS first_name, trim(last_name, ' ') AS last_name, "
+    "trim(email, ' ') AS email, trim(city, ' ') AS city, trim(state, ' ') AS state, "
+    "trim(country, ' ') AS country, signup_date, upper(trim(status, ' ')) AS status, updated_at"
+)
+
+NEWEST_FIRST_SQL = "updated_at DESC NULLS LAST, batch_id DESC NULLS LAST, line_no DESC NULLS LAST"
+
+
+def valid_lines_sql(kinds: tuple[str, ...] | None) -> str:
+    """Cleaned, valid customer lines of files of the given kinds (all files for None)."""
+    where = "customer_id IS NOT NULL AND email IS NOT NULL"
+    if kinds:
+        listed = ", ".join(f"'{k}'" for k in kinds)
+        where += f" AND batch_id IN (SELECT batch_id FROM batch_manifest WHERE kind IN ({listed}))"
+    return f"SELECT {CLEANED_RECORD_SQL}, batch_id, line_no FROM customer_batches WHERE {where}"
+
+
+def latest_sql(relation: str, columns: str = RECORD_LIST) -> str:
+    """The newest row per customer of ``relation``."""
+    return (
+        f"SELECT {columns} FROM (SELECT *, row_number() OVER (PARTITION BY customer_id "
+        f"ORDER BY {NEWEST_FIRST_SQL}) AS rn FROM ({relation})) WHERE rn = 1"
+    )
+
+
+CURRENT_ROWS_SQL = (
+    f"SELECT {RECORD_LIST} FROM silver_versions "
+    "WHERE version = (SELECT max(version) FROM version_history)"
+)
+
+VALID_EVENTS_SQL = (
+    f"SELECT * FROM (SELECT {CLEANED_RECORD_SQL}, upper(trim(operation, ' ')) AS operation, "
+    "batch_id, line_no FROM customer_cdc) WHERE customer_id IS NOT NULL "
+    "AND operation IN ('I', 'U', 'D') AND (email IS NOT NULL OR operation = 'D')"
+)
+
+REDUCED_EVENTS_SQL = latest_sql(VALID_EVENTS_SQL, RECORD_LIST + ", operation")
+
+
+def replace_if_sql(condition: str, source: str = "s", target: str = "t") -> str:
+    """The nine non-key columns taken from ``source`` when ``condition`` holds, else from ``target``."""
+    return ", ".join(
+        f"CASE WHEN {condition} THEN {source}.{c} ELSE {target}.{c} END AS {c}"
+        for c in RECORD_COLUMNS[1:]
+    )

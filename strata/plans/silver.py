@@ -17,15 +17,99 @@ from strata.operators.cleaning import (
 )
 from strata.operators.marts import count_by
 from strata.operators.quality import quality_report as quality_rules
-from strata.plans.inputs import Tables, newest_landing, silver_records
+from strata.plans.inputs import (
+    CLEANED_RECORD_SQL,
+    RECORD_LIST,
+    Tables,
+    latest_sql,
+    newest_landing,
+    silver_records,
+    valid_lines_sql,
+)
 from strata.schema import INCREMENTAL, INITIAL, KEY, LINE_COLUMNS, RECORD_COLUMNS, STAMP, VERSION
 from strata.sources.files import write_new
 from strata.sources.snapshots import WRITE
 from strata.sources.tables import lines_of_kind
 from strata.sources.workspace import workspace
 
-# Silver as the cleaning rules define it, without its stamp; the stamp is a
-# constant column and plays no part in the counts or checks below.
+# Reference SQL (DuckDB) for the jobs of this module.
+
+# Silver without its stamp: the newest valid record per customer of the initial files.
+SILVER_RECORDS_SQL = latest_sql(valid_lines_sql(("initial",)))
+
+CITY_COUNTS_OF_SILVER_SQL = (
+    f"SELECT city, count(*) AS count FROM ({SILVER_RECORDS_SQL}) GROUP BY city"
+)
+
+VALID_CUSTOMER_LINES_SQL = valid_lines_sql(None)
+
+REJECTED_CUSTOMER_LINES_SQL = (
+    "SELECT *, CASE WHEN customer_id IS NULL THEN 'null_customer_id' ELSE 'null_email' END AS reason "
+    "FROM customer_batches WHERE customer_id IS NULL OR email IS NULL"
+)
+
+VALID_CHANGE_EVENTS_SQL = (
+    f"SELECT * FROM (SELECT {CLEANED_RECORD_SQL}, upper(trim(operation, ' ')) AS operation, "
+    "batch_id, line_no FROM customer_cdc) WHERE customer_id IS NOT NULL "
+    "AND operation IN ('I', 'U', 'D') AND (email IS NOT NULL OR operation = 'D')"
+)
+
+REJECTED_CHANGE_EVENTS_SQL = (
+    "SELECT * FROM (SELECT *, CASE WHEN customer_id IS NULL THEN 'null_customer_id' "
+    "WHEN upper(trim(operation, ' ')) IS NULL OR upper(trim(operation, ' ')) NOT IN ('I', 'U', 'D') "
+    "THEN 'bad_operation' "
+    "WHEN email IS NULL AND upper(trim(operation, ' ')) <> 'D' THEN 'null_email' END AS reason "
+    "FROM customer_cdc) WHERE reason IS NOT NULL"
+)
+
+LATEST_RECORD_PER_KEY_SQL = latest_sql(valid_lines_sql(None))
+
+SILVER_STAGE_COUNTS_SQL = (
+    "WITH initial AS (SELECT * FROM customer_batches WHERE batch_id IN "
+    "(SELECT batch_id FROM batch_manifest WHERE kind = 'initial')) "
+    "SELECT 'bronze' AS stage, count(*) AS row_count FROM initial "
+    "UNION ALL SELECT 'validated', count(*) FROM initial "
+    "WHERE customer_id IS NOT NULL AND email IS NOT NULL "
+    "UNION ALL SELECT 'silver', count(DISTINCT customer_id) FROM initial "
+    "WHERE customer_id IS NOT NULL AND email IS NOT NULL"
+)
+
+
+def quality_report_sql(relation: str, by: str | None = None) -> str:
+    """The five quality counts and verdict of ``relation``, optionally per ``by``."""
+    group = f"{by}, " if by else ""
+    per_key = (
+        f"SELECT {group}customer_id, count(*) AS n, "
+        "count(*) FILTER (WHERE email IS NULL OR trim(email, ' ') = '') AS blank_email, "
+        "count(*) FILTER (WHERE upper(trim(status, ' ')) NOT IN ('ACTIVE', 'INACTIVE')) AS bad_status, "
+        "count(*) FILTER (WHERE signup_date IS NULL) AS no_signup "
+        f"FROM ({relation}) GROUP BY {group}customer_id"
+    )
+    totals = (
+        f"SELECT {group}coalesce(sum(n), 0)::BIGINT AS total_records, "
+        "coalesce(sum(n) FILTER (WHERE customer_id IS NULL), 0)::BIGINT AS null_customer_id, "
+        "coalesce(sum(blank_email), 0)::BIGINT AS null_email, "
+        "count(*) FILTER (WHERE n > 1) AS duplicate_customer_ids, "
+        "coalesce(sum(bad_status), 0)::BIGINT AS invalid_status, "
+        "coalesce(sum(no_signup), 0)::BIGINT AS null_signup_date "
+        f"FROM ({per_key})" + (f" GROUP BY {by}" if by else "")
+    )
+    return (
+        f"SELECT *, CASE WHEN null_customer_id + null_email + duplicate_customer_ids "
+        "+ invalid_status + null_signup_date = 0 THEN 'PASSED' ELSE 'FAILED' END AS dq_status "
+        f"FROM ({totals})"
+    )
+
+
+SILVER_QUALITY_REPORT_SQL = quality_report_sql(SILVER_RECORDS_SQL)
+
+BRONZE_LINES_SQL = "SELECT * FROM customer_batches"
+
+PUBLISHED_SILVER_SQL = (
+    f"SELECT (SELECT max(version) + 1 FROM version_history) AS version, {RECORD_LIST} "
+    f"FROM ({SILVER_RECORDS_SQL})"
+)
+
 
 
 def _silver_rows(t: Tables) -> DataFrame:
