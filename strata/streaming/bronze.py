@@ -9,23 +9,31 @@ from strata.sources.workspace import workspace
 
 
 def read_landing(
-    spark: SparkSession, folder: str, pattern: str, schema, files_per_step: int | None = None
+    spark: SparkSession, path: str, schema, files_per_step: int | None = None, base: str | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files landing in ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A stream of the Parquet files landing under ``path``.
+
+    ``path`` may be a folder, a file or a glob such as
+    ``landing/customers_*.parquet``; every matching file, or every file in
+    a matching folder, is read once. ``base`` is the folder the glob starts
+    from when it can match single files.
+    """
+    reader = spark.readStream.schema(schema)
+    if base:
+        reader = reader.option("basePath", base)
     if files_per_step:
         reader = reader.option("maxFilesPerTrigger", files_per_step)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def stream_bronze(
     spark: SparkSession,
-    folder: str,
-    pattern: str,
+    path: str,
     bronze: str,
     checkpoint: str,
     files_per_step: int | None = None,
     available_now: bool = True,
+    base: str | None = None,
 ):
     """Start appending landed customer lines to the Bronze table at ``bronze``.
 
@@ -33,7 +41,7 @@ def stream_bronze(
     checkpoint records the files consumed, so after any stop and restart
     every input line is in Bronze exactly once. Returns the running query.
     """
-    lines = read_landing(spark, folder, pattern, LINE_SCHEMA, files_per_step)
+    lines = read_landing(spark, path, LINE_SCHEMA, files_per_step, base)
     writer = (
         lines.writeStream.format("parquet")
         .outputMode("append")
@@ -52,7 +60,12 @@ def stream_ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = workspace(spark, "stream-bronze")
     query = stream_bronze(
-        spark, folder, "customer_batches*.parquet", f"{root}/bronze", f"{root}/checkpoint", files_per_step=1
+        spark,
+        f"{folder.rstrip('/')}/customer_batches*.parquet",
+        f"{root}/bronze",
+        f"{root}/checkpoint",
+        files_per_step=1,
+        base=folder,
     )
     query.awaitTermination()
     return spark.read.schema(LINE_SCHEMA).parquet(f"{root}/bronze")

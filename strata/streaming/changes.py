@@ -1,7 +1,7 @@
 """Apply change-capture files read as a stream, one file per step.
 
-Each micro-batch holds the lines of newly landed files. The files in it
-are applied one at a time, in landing order, with the change-capture rules
+Each micro-batch holds the lines of newly landed files. The change files
+in it (one ``batch_id`` each) are applied one at a time, in landing order, with the change-capture rules
 (validation, one event per key within the file, delete, guarded update,
 guarded insert), each as a new version whose history row names the file.
 A replayed micro-batch after a restart finds its files in the history and
@@ -40,17 +40,21 @@ def apply_step(table: SnapshotTable, manifest: DataFrame, step: DataFrame, work:
 
 def stream_cdc(
     spark: SparkSession,
-    folder: str,
-    pattern: str,
+    path: str,
     table: SnapshotTable,
     manifest: DataFrame,
     checkpoint: str,
     work: str,
-    files_per_step: int | None = 1,
+    files_per_step: int | None = None,
     available_now: bool = True,
+    base: str | None = None,
 ):
-    """Start applying landed change files to ``table``; returns the running query."""
-    events = read_landing(spark, folder, pattern, CHANGE_SCHEMA, files_per_step)
+    """Start applying the change files landing under ``path`` to ``table``; returns the running query.
+
+    A step takes every newly landed file unless ``files_per_step`` limits
+    it; each change file (one ``batch_id``) must land whole, in one step.
+    """
+    events = read_landing(spark, path, CHANGE_SCHEMA, files_per_step, base)
 
     def step(batch: DataFrame, step_id: int) -> None:
         apply_step(table, manifest, batch, f"{work}/step-{step_id}")
@@ -67,7 +71,13 @@ def stream_cdc_apply(spark: SparkSession, folder: str) -> DataFrame:
     root = workspace(spark, "stream-cdc")
     table = t.attach(f"{root}/table")
     query = stream_cdc(
-        spark, folder, "customer_cdc*.parquet", table, t.manifest, f"{root}/checkpoint", f"{root}/work"
+        spark,
+        f"{folder.rstrip('/')}/customer_cdc*.parquet",
+        table,
+        t.manifest,
+        f"{root}/checkpoint",
+        f"{root}/work",
+        base=folder,
     )
     query.awaitTermination()
     return table.read()

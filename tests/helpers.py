@@ -83,3 +83,23 @@ def lines_df(spark, rows):
 def changes_df(spark, rows):
     """Change lines: records followed by operation, batch id and line number."""
     return spark.createDataFrame(rows, CHANGE_SCHEMA)
+
+
+def write_tables(spark, folder: str, batches, changes, manifest, versions=None, history=None, audit=None):
+    """Write a set of source tables, each as ``{folder}/{name}.parquet``."""
+    from strata.schema import AUDIT_SCHEMA, HISTORY_SCHEMA, MANIFEST_SCHEMA
+
+    spark.createDataFrame(batches, LINE_SCHEMA).write.parquet(f"{folder}/customer_batches.parquet")
+    spark.createDataFrame(changes, CHANGE_SCHEMA).write.parquet(f"{folder}/customer_cdc.parquet")
+    spark.createDataFrame(manifest, MANIFEST_SCHEMA).write.parquet(f"{folder}/batch_manifest.parquet")
+    version_schema = "version long, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in RECORD_SCHEMA.fields
+    )
+    spark.createDataFrame(versions or [], version_schema).write.parquet(f"{folder}/silver_versions.parquet")
+    spark.createDataFrame(history or [], HISTORY_SCHEMA).write.parquet(f"{folder}/version_history.parquet")
+    spark.createDataFrame(audit or [], AUDIT_SCHEMA).write.parquet(f"{folder}/audit_history.parquet")
+
+
+def landed(batch_id: int, kind: str, day: int):
+    """A manifest row: file ``batch_id`` of ``kind`` landed ``day`` days after the origin."""
+    return (batch_id, kind, f"customers_{kind}_{batch_id}.csv", ts(day), "crm")
