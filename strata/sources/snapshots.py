@@ -31,14 +31,16 @@ from strata.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, RECORD_COLUMNS, VERSI
 WRITE = "WRITE"
 MERGE = "MERGE"
 
-# The history log of a managed table adds where each version's rows are and
-# whether that location holds other versions too.
+# The history log of a managed table adds where each version's rows are,
+# whether that location holds other versions too, the file the version
+# applied and its row count (NULL when not recorded).
 _LOG_SCHEMA = T.StructType(
     HISTORY_SCHEMA.fields
     + [
         T.StructField("location", T.StringType()),
         T.StructField("shared", T.BooleanType()),
         T.StructField("source_batch_id", T.LongType()),
+        T.StructField("row_count", T.LongType()),
     ]
 )
 
@@ -101,11 +103,15 @@ class SnapshotTable:
     ``{root}/snapshots/`` holds one folder per committed version and
     ``{root}/_history/`` the history log. A commit writes the snapshot
     first and appends its history row only after the write has finished.
+
+    The history rows (one per version) are read once and then kept up to
+    date by :meth:`commit`, so looking a version up costs no Spark job.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list[dict] | None = None
 
     @property
     def history_path(self) -> str:
@@ -139,6 +145,7 @@ class SnapshotTable:
                     "location": F.lit(rows_path),
                     "shared": F.lit(True),
                     "source_batch_id": F.lit(None).cast("bigint"),
+                    "row_count": F.lit(None).cast("bigint"),
                 }
             )
             .write.mode("errorifexists")
@@ -154,20 +161,37 @@ class SnapshotTable:
         """One row per version: version, operation, committed_at, applied_through."""
         return self.log().select(*HISTORY_COLUMNS)
 
+    def entries(self) -> list[dict]:
+        """The history rows, oldest version first."""
+        if self._entries is None:
+            rows = self.log().orderBy(VERSION).collect()
+            self._entries = [r.asDict() for r in rows]
+        return self._entries
+
     def current_version(self) -> int:
-        return current_version(self.history())
+        entries = self.entries()
+        if not entries:
+            raise ValueError("the table history is empty")
+        return entries[-1][VERSION]
 
     def is_empty(self) -> bool:
-        return self.log().isEmpty()
+        return not self.entries()
 
-    def entry(self, version: int | None = None):
+    def entry(self, version: int | None = None) -> dict:
         """The history row of ``version``, or of the newest version."""
         if version is None:
             version = self.current_version()
-        rows = self.log().filter(F.col(VERSION) == F.lit(version)).collect()
-        if not rows:
-            raise ValueError(f"version {version} is not in the table history")
-        return rows[0]
+        for e in self.entries():
+            if e[VERSION] == version:
+                return e
+        raise ValueError(f"version {version} is not in the table history")
+
+    def row_count(self, version: int | None = None) -> int:
+        """Rows of a version: recorded at commit, or counted once for an attached version."""
+        entry = self.entry(version)
+        if entry["row_count"] is None:
+            entry["row_count"] = self.read(entry[VERSION]).count()
+        return entry["row_count"]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of ``version`` (newest by default), ten record columns."""
@@ -197,27 +221,22 @@ class SnapshotTable:
         counted = rows.select(*RECORD_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("errorifexists").parquet(location)
         written = int(obs.get["rows"])
-        entry = [
-            (
-                version,
-                operation,
-                committed_at or _now(),
-                applied_through,
-                location,
-                False,
-                source_batch_id,
-            )
-        ]
-        self.spark.createDataFrame(entry, _LOG_SCHEMA).write.mode("append").parquet(
+        entry = (
+            version,
+            operation,
+            committed_at or _now(),
+            applied_through,
+            location,
+            False,
+            source_batch_id,
+            written,
+        )
+        self.spark.createDataFrame([entry], _LOG_SCHEMA).write.mode("append").parquet(
             self.history_path
         )
+        self.entries().append(dict(zip(_LOG_SCHEMA.names, entry)))
         return Commit(version, written)
 
-    def applied_batches(self) -> DataFrame:
-        """The files already applied by some version, one row each."""
-        return (
-            self.log()
-            .filter(F.col("source_batch_id").isNotNull())
-            .select(F.col("source_batch_id").alias("batch_id"))
-            .distinct()
-        )
+    def applied_batches(self) -> set[int]:
+        """Ids of the files already applied by some version."""
+        return {e["source_batch_id"] for e in self.entries() if e["source_batch_id"] is not None}

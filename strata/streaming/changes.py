@@ -23,15 +23,16 @@ from strata.streaming.bronze import read_landing
 
 def apply_step(table: SnapshotTable, manifest: DataFrame, step: DataFrame, work: str) -> list[int]:
     """Apply each not-yet-applied file of one micro-batch, in landing order."""
-    ids = step.select(BATCH).distinct()
-    todo = (
-        ids.join(table.applied_batches(), BATCH, "left_anti")
+    done = table.applied_batches()
+    files = (
+        step.select(BATCH)
+        .distinct()
         .join(manifest.select(BATCH, "landed_at"), BATCH, "left")
         .orderBy(F.col("landed_at").asc_nulls_last(), BATCH)
         .collect()
     )
     versions = []
-    for file in todo:
+    for file in (f for f in files if f[BATCH] not in done):
         lines = step.filter(F.col(BATCH) == F.lit(file[BATCH]))
         run = cdc_batch(table, lines, f"{work}/file-{file[BATCH]}", file["landed_at"], file[BATCH])
         versions.append(run.version)
