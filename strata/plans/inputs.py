@@ -163,11 +163,6 @@ def fits_broadcast(spark: SparkSession, m: Materialized) -> bool:
     return limit >= 0 and m.bytes <= limit
 
 
-def distinct_batches(df: DataFrame) -> list[int]:
-    """The file ids present in a table of lines (one small aggregate)."""
-    return [r[0] for r in df.select(BATCH).distinct().orderBy(BATCH).collect()]
-
-
 # Reference SQL (DuckDB dialect) over the source tables registered as views
 # under their names. The fragments below are shared by the statements that
 # sit beside each job.
