@@ -26,8 +26,8 @@ from strata.plans.inputs import (
     silver_records,
     valid_lines_sql,
 )
-from strata.schema import INCREMENTAL, INITIAL, KEY, LINE_COLUMNS, RECORD_COLUMNS, STAMP, VERSION
-from strata.sources.files import write_new
+from strata.schema import INCREMENTAL, INITIAL, KEY, LINE_COLUMNS, LINE_SCHEMA, RECORD_COLUMNS, STAMP, VERSION
+from strata.sources.files import read_csv, write_new
 from strata.sources.snapshots import WRITE
 from strata.sources.tables import lines_of_kind
 from strata.sources.workspace import workspace
@@ -185,6 +185,19 @@ def land_bronze(lines: DataFrame, path: str) -> DataFrame:
     return lines.sparkSession.read.parquet(path)
 
 
+def ingest_csv(
+    spark: SparkSession, path: str, out: str | None = None, null_value: str = ""
+) -> DataFrame:
+    """Land delimited customer files as Bronze: twelve declared columns, values unchanged.
+
+    The header must name the columns of a landed line; the types come from
+    the declared schema, so there is no inference pass. Bronze is written
+    to a new location and read back.
+    """
+    lines = read_csv(spark, path, LINE_SCHEMA, null_value=null_value)
+    return land_bronze(lines, out or workspace(spark, "bronze-csv"))
+
+
 def ingest_bronze(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Land every customer file line as Bronze, values and types unchanged."""
     out = out or workspace(spark, "bronze")

@@ -6,15 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+# Marks a NULL field in files this library writes, so that an empty
+# string and a NULL stay apart when the files are read back.
+NULL_MARKER = "\\N"
+
+# Timestamps as landed files spell them; fractions of a second are optional.
+TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+WRITTEN_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+DATE_PATTERN = "yyyy-MM-dd"
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    null_value: str = "",
+    multi_line: bool = False,
+) -> DataFrame:
     """Read delimited files with a header line.
 
     With a ``schema``, column names are checked against the header
     (``enforceSchema`` off) and no inference pass is made; without one,
     Spark infers the types in an extra pass over the files. Values keep
-    their leading and trailing spaces, and an empty field reads as NULL.
+    their leading and trailing spaces. A field equal to ``null_value``
+    reads as NULL: by default an empty field, as exports write it.
+    ``multi_line`` allows quoted line breaks, at the cost of reading each
+    file in one task.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = (
+        spark.read.option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("nullValue", null_value)
+        .option("timestampNTZFormat", TIMESTAMP_PATTERN)
+        .option("dateFormat", DATE_PATTERN)
+        .option("multiLine", multi_line)
+    )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     else:
@@ -22,13 +48,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write delimited files with a header, keeping spaces around values."""
+def write_csv(df: DataFrame, path: str, null_value: str = NULL_MARKER) -> None:
+    """Write delimited files with a header, keeping spaces around values.
+
+    NULL is written as ``null_value`` and an empty string as ``""``, so
+    :func:`read_csv` with the same ``null_value`` gives the rows back.
+    """
     (
         df.write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", null_value)
+        .option("timestampNTZFormat", WRITTEN_TIMESTAMP_PATTERN)
+        .option("dateFormat", DATE_PATTERN)
         .csv(path)
     )
 
