@@ -142,7 +142,20 @@ def audit_every_version(spark: SparkSession, folder: str) -> DataFrame:
         hist.select((F.col(VERSION) + 1).alias(VERSION), F.col("applied_through").alias("since")),
         VERSION,
     )
-    rows = t.versions.groupBy(VERSION).agg(F.count(F.lit(1)).alias("n"))
+    # Each version's row count serves as "after" for itself and "before"
+    # for the next version: one scan of the version column.
+    sizes = (
+        t.versions.select(
+            F.inline(
+                F.array(
+                    F.struct(F.col(VERSION).alias(VERSION), F.lit(1).alias("a"), F.lit(0).alias("b")),
+                    F.struct((F.col(VERSION) + 1).alias(VERSION), F.lit(0).alias("a"), F.lit(1).alias("b")),
+                )
+            )
+        )
+        .groupBy(VERSION)
+        .agg(F.sum("a").alias("target_after_count"), F.sum("b").alias("target_before_count"))
+    )
     files = raw_change_counts(t.changes, by=[BATCH]).join(
         t.manifest.select(BATCH, "landed_at"), BATCH
     )
@@ -152,12 +165,9 @@ def audit_every_version(spark: SparkSession, folder: str) -> DataFrame:
     ).groupBy(VERSION).agg(
         F.sum("insert_count").alias("insert_count"), F.sum("delete_count").alias("delete_count")
     )
-    after = rows.select(VERSION, F.col("n").alias("target_after_count"))
-    before = rows.select((F.col(VERSION) + 1).alias(VERSION), F.col("n").alias("target_before_count"))
     out = (
         spans.select(VERSION)
-        .join(before, VERSION, "left")
-        .join(after, VERSION, "left")
+        .join(sizes, VERSION, "left")
         .join(landed, VERSION, "left")
         .select(
             VERSION,

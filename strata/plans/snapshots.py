@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators.changes import version_changes as diff_versions
+from strata.operators.changes import changes_between
 from strata.operators.marts import gold_view, list_by_key as first_rows
 from strata.plans.inputs import CURRENT_ROWS_SQL, RECORD_LIST, Tables
 from strata.schema import HISTORY_COLUMNS
@@ -98,9 +98,7 @@ def version_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Customers inserted, deleted or updated between the previous and the current version."""
     t = Tables(spark, folder)
     v = current_version(t.history)
-    current = t.versions.filter(f"version = {v}")
-    previous = t.versions.filter(f"version = {v - 1}")
-    return diff_versions(previous, current)
+    return changes_between(t.versions, v - 1, v)
 
 
 def list_by_key(spark: SparkSession, folder: str) -> DataFrame:
