@@ -15,10 +15,10 @@ from strata.operators.dedup import latest_per_key
 from strata.schema import (
     BATCH,
     CDC,
-    CHANGE_COLUMNS,
+    CHANGE_SCHEMA,
     INCREMENTAL,
     INITIAL,
-    LINE_COLUMNS,
+    LINE_SCHEMA,
     RECORD_COLUMNS,
     UPSERT,
 )
@@ -39,13 +39,16 @@ class Tables:
 
     @property
     def batches(self) -> DataFrame:
-        """Landed customer file lines (initial, incremental and upsert files): Bronze."""
-        return self._read("customer_batches").select(*LINE_COLUMNS)
+        """Landed customer file lines (initial, incremental and upsert files): Bronze.
+
+        Read with the declared twelve-column schema.
+        """
+        return self.spark.read.schema(LINE_SCHEMA).parquet(self.path("customer_batches"))
 
     @property
     def changes(self) -> DataFrame:
-        """Landed change-capture file lines."""
-        return self._read("customer_cdc").select(*CHANGE_COLUMNS)
+        """Landed change-capture file lines, read with the declared thirteen-column schema."""
+        return self.spark.read.schema(CHANGE_SCHEMA).parquet(self.path("customer_cdc"))
 
     @property
     def manifest(self) -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -106,11 +107,14 @@ class SnapshotTable:
 
     The history rows (one per version) are read once and then kept up to
     date by :meth:`commit`, so looking a version up costs no Spark job.
+    ``columns`` are the table's columns, in order; customer records by
+    default.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, columns: Sequence[str] = RECORD_COLUMNS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.columns = list(columns)
         self._entries: list[dict] | None = None
 
     @property
@@ -118,9 +122,11 @@ class SnapshotTable:
         return f"{self.root}/_history"
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str) -> SnapshotTable:
+    def create(
+        cls, spark: SparkSession, root: str, columns: Sequence[str] = RECORD_COLUMNS
+    ) -> SnapshotTable:
         """Start an empty table with an empty history."""
-        table = cls(spark, root)
+        table = cls(spark, root, columns)
         spark.createDataFrame([], _LOG_SCHEMA).write.mode("errorifexists").parquet(
             table.history_path
         )
@@ -194,12 +200,12 @@ class SnapshotTable:
         return entry["row_count"]
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows of ``version`` (newest by default), ten record columns."""
+        """The rows of ``version`` (newest by default), in the table's columns."""
         entry = self.entry(version)
         rows = self.spark.read.parquet(entry["location"])
         if entry["shared"]:
             rows = rows.filter(F.col(VERSION) == F.lit(entry[VERSION]))
-        return rows.select(*RECORD_COLUMNS)
+        return rows.select(*self.columns)
 
     def commit(
         self,
@@ -218,7 +224,7 @@ class SnapshotTable:
         version += 1
         location = f"{self.root}/snapshots/v{version:06d}-{uuid.uuid4().hex[:8]}"
         obs = Observation("commit")
-        counted = rows.select(*RECORD_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows"))
+        counted = rows.select(*self.columns).observe(obs, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("errorifexists").parquet(location)
         written = int(obs.get["rows"])
         entry = (

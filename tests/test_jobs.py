@@ -52,7 +52,11 @@ def test_clean_run_passes_gates_and_writes_gold(spark, scratch):
     assert (audit[2]["insert_count"], audit[2]["delete_count"], audit[2]["expected_target_after_count"]) == (1, 1, 12)
     assert {r["pipeline_status"] for r in audit.values()} == {"SUCCESS"}
     assert all(r["run_timestamp"] == AT for r in audit.values())
-    assert spark.read.parquet(run.gold_path).count() == 12
+    from strata.plans.gold import gold_table
+
+    gold = gold_table(spark, run.gold_path)
+    assert gold.current_version() == 0 and gold.read().count() == 12
+    assert gold.read().columns[:2] == ["customer_id", "full_name"]
 
 
 def test_failed_gate_keeps_audit_and_skips_gold(spark, scratch):
@@ -141,3 +145,20 @@ def test_stream_cdc_applies_files_in_landing_order(spark, scratch):
     assert same_multiset(state.collect(), table.read().collect())
     names = {r["customer_id"]: r["first_name"] for r in table.read().collect()}
     assert names[11] == "cdc11u"
+
+
+def test_delete_of_absent_key_fails_reconciliation(spark, scratch):
+    """A raw delete that removes nothing makes the expected count disagree."""
+    initial = [record(1000 + k, at=1) + (1, k + 2) for k in range(10)]
+    cdc = [
+        record(1001, name="C1c", at=9) + ("U", 2, 2),
+        record(1014, at=9) + ("D", 2, 3),
+        record(1017, name="Added", at=9) + ("I", 2, 4),
+    ]
+    write_tables(spark, f"{scratch}/tables", initial, cdc, [landed(1, "initial", 1), landed(2, "cdc", 10)])
+    run = run_pipeline(spark, f"{scratch}/tables", at=AT, root=f"{scratch}/run", strict=False)
+    record_v1 = [r for r in run.audit().collect() if r["version"] == 1][0]
+    assert (record_v1["target_before_count"], record_v1["target_after_count"]) == (10, 11)
+    assert record_v1["expected_target_after_count"] == 10
+    assert (record_v1["reconciliation_status"], record_v1["pipeline_status"]) == ("FAILED", "FAILED")
+    assert run.gold_path is None and "FAILED" in str(run.failure)
