@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 from strata.operators.cleaning import clean_changes, clean_records
 from strata.operators.dedup import latest_per_key
 from strata.schema import (
-    BATCH,
     CDC,
     CHANGE_SCHEMA,
     INCREMENTAL,
