@@ -133,3 +133,23 @@ def test_resume_matches_sql_fold(spark, data_dir, scratch, scale):
     resume_pipeline(spark, folder, table, at=AT, root=f"{scratch}/resume")
     got = [tuple(r) for r in table.read().collect()]
     assert same_multiset(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_cdc_stream_matches_sql_fold(spark, data_dir, scale):
+    from strata.streaming.changes import stream_cdc_apply
+
+    folder = f"{data_dir}/{scale}"
+    con = duck(folder)
+    con.execute(
+        f"CREATE TABLE c0 AS SELECT {RECORD_LIST} FROM silver_versions "
+        "WHERE version = (SELECT max(version) FROM version_history)"
+    )
+    files = con.sql(
+        "SELECT batch_id FROM batch_manifest WHERE batch_id IN (SELECT batch_id FROM customer_cdc) "
+        "ORDER BY landed_at, batch_id").fetchall()
+    for i, (batch_id,) in enumerate(files, start=1):
+        con.execute(f"CREATE TABLE c{i} AS {step_sql('cdc', batch_id, f'c{i - 1}')}")
+    want = _rows(con, f"c{len(files)}")
+    got = [tuple(r) for r in stream_cdc_apply(spark, folder).collect()]
+    assert same_multiset(got, want), diff(got, want)
