@@ -10,17 +10,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.cleaning import clean_changes, clean_records
+from strata.operators.cleaning import clean_records
 from strata.operators.dedup import latest_per_key
-from strata.schema import (
-    CDC,
-    CHANGE_SCHEMA,
-    INCREMENTAL,
-    INITIAL,
-    LINE_SCHEMA,
-    RECORD_COLUMNS,
-    UPSERT,
-)
+from strata.schema import CHANGE_SCHEMA, LINE_SCHEMA, RECORD_COLUMNS
 from strata.sources.snapshots import SnapshotTable, current_version
 from strata.sources.tables import lines_of_kind, read_table
 from strata.sources.workspace import workspace
@@ -89,24 +81,11 @@ class Tables:
         )
 
 
-def initial_lines(t: Tables) -> DataFrame:
-    return t.lines(INITIAL)
-
-
 def silver_records(lines: DataFrame) -> DataFrame:
     """Clean lines, then keep each customer's latest valid record, ten columns."""
     return latest_per_key(clean_records(lines)).select(*RECORD_COLUMNS)
 
 
-def reduced_changes(changes: DataFrame) -> DataFrame:
-    """Valid change events, one per customer: the newest, ties to the later file and line."""
-    return latest_per_key(clean_changes(changes)).select(*RECORD_COLUMNS, "operation")
-
-
-def file_kinds() -> list[str]:
-    return [INCREMENTAL, UPSERT, CDC]
-
-
 def newest_landing(manifest: DataFrame, *kinds: str) -> dt.datetime | None:
     """Landing time of the newest file of the given kinds."""
     return manifest.filter(F.col("kind").isin(list(kinds))).agg(F.max("landed_at")).first()[0]
