@@ -27,7 +27,7 @@ from strata.plans.inputs import (
     valid_lines_sql,
 )
 from strata.schema import INCREMENTAL, INITIAL, KEY, LINE_COLUMNS, LINE_SCHEMA, RECORD_COLUMNS, STAMP, VERSION
-from strata.sources.files import read_csv, write_new
+from strata.sources.files import land_by_file, read_csv, write_new
 from strata.sources.snapshots import WRITE
 from strata.sources.tables import lines_of_kind
 from strata.sources.workspace import workspace
@@ -180,9 +180,12 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_bronze(lines: DataFrame, path: str) -> DataFrame:
-    """Write landed lines unchanged as Bronze at a new location and read them back."""
-    write_new(lines, path)
-    return lines.sparkSession.read.parquet(path)
+    """Write landed customer lines unchanged as Bronze at a new location and read them back.
+
+    Bronze is partitioned by file id, so a job that needs one file reads
+    only that file's lines.
+    """
+    return land_by_file(lines.select(*LINE_COLUMNS), path, LINE_SCHEMA)
 
 
 def ingest_csv(

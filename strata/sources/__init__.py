@@ -2,6 +2,7 @@
 
 from strata.sources.files import (
     append_log,
+    land_by_file,
     overwrite_parquet,
     read_csv,
     read_log,
@@ -22,6 +23,7 @@ from strata.sources.workspace import workspace
 __all__ = [
     "SnapshotTable",
     "append_log",
+    "land_by_file",
     "current_version",
     "latest_version",
     "lines_of_kind",

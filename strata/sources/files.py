@@ -76,6 +76,19 @@ def write_new(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def land_by_file(
+    lines: DataFrame, path: str, schema: T.StructType, file_column: str = "batch_id"
+) -> DataFrame:
+    """Write landed lines to a new location, one partition per source file, and read them back.
+
+    A job that reads one file's lines then prunes to that partition instead
+    of scanning every landed line. The lines come back in ``schema``'s
+    column order and types.
+    """
+    lines.write.mode("errorifexists").partitionBy(file_column).parquet(path)
+    return lines.sparkSession.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def overwrite_parquet(df: DataFrame, path: str) -> None:
     """Replace a whole Parquet table.
 
