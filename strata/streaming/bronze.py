@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.schema import LINE_SCHEMA
+from strata.schema import BATCH, LINE_SCHEMA
 from strata.sources.workspace import workspace
 
 
@@ -39,12 +39,14 @@ def stream_bronze(
 
     The file sink logs each committed step next to the data and the
     checkpoint records the files consumed, so after any stop and restart
-    every input line is in Bronze exactly once. Returns the running query.
+    every input line is in Bronze exactly once. Bronze is partitioned by
+    file id, as batch landing writes it. Returns the running query.
     """
     lines = read_landing(spark, path, LINE_SCHEMA, files_per_step, base)
     writer = (
         lines.writeStream.format("parquet")
         .outputMode("append")
+        .partitionBy(BATCH)
         .option("path", bronze)
         .option("checkpointLocation", checkpoint)
     )
@@ -68,4 +70,9 @@ def stream_ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
         base=folder,
     )
     query.awaitTermination()
-    return spark.read.schema(LINE_SCHEMA).parquet(f"{root}/bronze")
+    return read_bronze(spark, f"{root}/bronze")
+
+
+def read_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """Bronze written by the stream: committed lines only, in the declared column order."""
+    return spark.read.schema(LINE_SCHEMA).parquet(path).select(*LINE_SCHEMA.names)

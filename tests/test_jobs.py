@@ -11,7 +11,7 @@ from strata.operators.dedup import latest_per_key
 from strata.plans.end_to_end import resume_pipeline, run_pipeline
 from strata.plans.inputs import Tables
 from strata.schema import LINE_SCHEMA
-from strata.streaming.bronze import stream_bronze
+from strata.streaming.bronze import read_bronze, stream_bronze
 from strata.streaming.changes import stream_cdc
 from tests.helpers import landed, record, same_multiset, write_tables
 
@@ -115,12 +115,12 @@ def test_stream_bronze_exactly_once_across_restarts(spark, scratch):
 
     run()
     run()
-    assert spark.read.schema(LINE_SCHEMA).parquet(f"{scratch}/bronze").count() == 5
+    assert read_bronze(spark, f"{scratch}/bronze").count() == 5
     spark.createDataFrame(parts[1], LINE_SCHEMA).coalesce(1).write.parquet(f"{landing}/f2")
     spark.createDataFrame(parts[2], LINE_SCHEMA).repartition(2).write.parquet(f"{landing}/f3")
     run()
     run()
-    got = [tuple(r) for r in spark.read.parquet(f"{scratch}/bronze").select(*LINE_SCHEMA.names).collect()]
+    got = [tuple(r) for r in read_bronze(spark, f"{scratch}/bronze").collect()]
     assert same_multiset(got, parts[0] + parts[1] + parts[2])
 
 
