@@ -162,3 +162,20 @@ def test_delete_of_absent_key_fails_reconciliation(spark, scratch):
     assert record_v1["expected_target_after_count"] == 10
     assert (record_v1["reconciliation_status"], record_v1["pipeline_status"]) == ("FAILED", "FAILED")
     assert run.gold_path is None and "FAILED" in str(run.failure)
+
+
+def test_stopped_run_continues_to_the_same_result(spark, scratch):
+    from strata.plans.end_to_end import continue_pipeline
+
+    folder = f"{scratch}/tables"
+    _versioned(spark, folder)
+    whole = run_pipeline(spark, folder, at=AT, root=f"{scratch}/whole", strict=False)
+    stopped = run_pipeline(spark, folder, at=AT, root=f"{scratch}/parts", strict=False, stop_after=2)
+    assert stopped.versions == [0, 1, 2] and stopped.gold_path is None
+    finished = continue_pipeline(spark, folder, f"{scratch}/parts", at=AT, strict=False)
+    assert finished.versions == whole.versions
+    assert same_multiset(finished.rows().collect(), whole.rows().collect())
+    assert same_multiset(finished.audit().collect(), whole.audit().collect())
+    assert (finished.failure is None) == (whole.failure is None)
+    again = continue_pipeline(spark, folder, f"{scratch}/parts", at=AT, strict=False)
+    assert again.versions == whole.versions
