@@ -172,7 +172,8 @@ def test_stopped_run_continues_to_the_same_result(spark, scratch):
     whole = run_pipeline(spark, folder, at=AT, root=f"{scratch}/whole", strict=False)
     stopped = run_pipeline(spark, folder, at=AT, root=f"{scratch}/parts", strict=False, stop_after=2)
     assert stopped.versions == [0, 1, 2] and stopped.gold_path is None
-    finished = continue_pipeline(spark, folder, f"{scratch}/parts", at=AT, strict=False)
+    assert stopped.root == f"{scratch}/parts"
+    finished = continue_pipeline(spark, folder, stopped.root, at=AT, strict=False)
     assert finished.versions == whole.versions
     assert same_multiset(finished.rows().collect(), whole.rows().collect())
     assert same_multiset(finished.audit().collect(), whole.audit().collect())
