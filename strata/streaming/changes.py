@@ -10,12 +10,16 @@ skips them, so no file is applied twice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.changes import apply_cdc
+from strata.operators.cleaning import clean_changes
 from strata.plans.inputs import Tables
-from strata.plans.merges import cdc_batch
-from strata.schema import BATCH, CHANGE_SCHEMA
+from strata.plans.merges import merge_prepared, prepare_source
+from strata.schema import BATCH, CHANGE_SCHEMA, OPERATION
 from strata.sources.snapshots import SnapshotTable
 from strata.sources.workspace import workspace
 from strata.streaming.bronze import read_landing
@@ -31,11 +35,24 @@ def apply_step(table: SnapshotTable, manifest: DataFrame, step: DataFrame, work:
         .orderBy(F.col("landed_at").asc_nulls_last(), BATCH)
         .collect()
     )
+    todo = [f for f in files if f[BATCH] not in done]
     versions = []
-    for file in (f for f in files if f[BATCH] not in done):
-        lines = step.filter(F.col(BATCH) == F.lit(file[BATCH]))
-        run = cdc_batch(table, lines, f"{work}/file-{file[BATCH]}", file["landed_at"], file[BATCH])
-        versions.append(run.version)
+    # Sources do not depend on the table, so they are prepared side by side;
+    # the merges run one after another, in landing order.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        sources = [
+            pool.submit(
+                prepare_source,
+                step.filter(F.col(BATCH) == F.lit(f[BATCH])),
+                clean_changes,
+                f"{work}/file-{f[BATCH]}",
+                (OPERATION,),
+            )
+            for f in todo
+        ]
+        for file, source in zip(todo, sources):
+            run = merge_prepared(table, source.result(), apply_cdc, file["landed_at"], file[BATCH])
+            versions.append(run.version)
     return versions
 
 
