@@ -19,6 +19,7 @@ from strata.operators.audit import (
     version_counts as counts_of_versions,
 )
 from strata.operators.quality import quality_report
+from strata.plans.checks import CURRENT_QUALITY_REPORT_SQL
 from strata.plans.inputs import Tables
 from strata.schema import AUDIT_COLUMNS, AUDIT_SCHEMA, BATCH, VERSION
 from strata.sources.files import append_log, read_log
@@ -56,6 +57,18 @@ RECONCILED_COUNTS_SQL = (
     f"FROM ({CURRENT_AND_PREVIOUS_COUNTS_SQL}), ({RAW_CHANGE_COUNTS_SQL})"
 )
 
+# The audit record takes the pipeline name and run time in place of
+# ``{name}`` and ``{at}``.
+AUDIT_RECORD_SQL_TEMPLATE = (
+    "SELECT '{name}' AS pipeline_name, c.source_count, r.target_before_count, r.target_after_count, "
+    "r.expected_target_after_count, c.insert_count, c.update_count, c.delete_count, q.dq_status, "
+    "r.reconciliation_status, CASE WHEN q.dq_status = 'PASSED' AND r.reconciliation_status = 'PASSED' "
+    "THEN 'SUCCESS' ELSE 'FAILED' END AS pipeline_status, TIMESTAMP '{at}' AS run_timestamp "
+    f"FROM ({RECONCILED_COUNTS_SQL}) r, ({RAW_CHANGE_COUNTS_SQL}) c, ({CURRENT_QUALITY_REPORT_SQL}) q"
+)
+
+AUDIT_LOG_AFTER_RUN_SQL_TEMPLATE = "SELECT * FROM audit_history UNION ALL " + AUDIT_RECORD_SQL_TEMPLATE
+
 NEWEST_AUDIT_RECORDS_SQL = (
     "SELECT * FROM audit_history ORDER BY run_timestamp DESC, pipeline_name ASC, source_count ASC LIMIT 20"
 )

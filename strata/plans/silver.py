@@ -105,6 +105,21 @@ SILVER_QUALITY_REPORT_SQL = quality_report_sql(SILVER_RECORDS_SQL)
 
 BRONZE_LINES_SQL = "SELECT * FROM customer_batches"
 
+# Statements for stamped results take the run time in place of ``{at}``.
+
+STAMPED_SILVER_SQL_TEMPLATE = (
+    f"SELECT {RECORD_LIST}, TIMESTAMP '{{at}}' AS processed_at FROM ({SILVER_RECORDS_SQL})"
+)
+
+REFRESHED_SILVER_SQL_TEMPLATE = (
+    f"SELECT {RECORD_LIST}, TIMESTAMP '{{at}}' AS processed_at FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY customer_id ORDER BY updated_at DESC NULLS LAST, existing DESC, "
+    "batch_id DESC NULLS LAST, line_no DESC NULLS LAST) AS rn FROM ("
+    f"SELECT {RECORD_LIST}, 1 AS existing, NULL::BIGINT AS batch_id, NULL::BIGINT AS line_no "
+    f"FROM ({SILVER_RECORDS_SQL}) UNION ALL SELECT {RECORD_LIST}, 0, batch_id, line_no "
+    f"FROM ({valid_lines_sql(('incremental',))}))) WHERE rn = 1"
+)
+
 PUBLISHED_SILVER_SQL = (
     f"SELECT (SELECT max(version) + 1 FROM version_history) AS version, {RECORD_LIST} "
     f"FROM ({SILVER_RECORDS_SQL})"
