@@ -180,3 +180,13 @@ def test_stopped_run_continues_to_the_same_result(spark, scratch):
     assert (finished.failure is None) == (whole.failure is None)
     again = continue_pipeline(spark, folder, f"{scratch}/parts", at=AT, strict=False)
     assert again.versions == whole.versions
+
+
+def test_gold_job_summaries(spark, data_dir, scratch):
+    from strata.plans.gold import count_by_city, count_by_status, gold_job
+
+    folder = f"{data_dir}/sf0.01"
+    run = gold_job(spark, folder, root=f"{scratch}/gold")
+    assert same_multiset(run.by_city.collect(), count_by_city(spark, folder).collect())
+    assert same_multiset(run.by_status.collect(), count_by_status(spark, folder).collect())
+    assert run.by_state.columns == ["state", "count"]
