@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.changes import incremental_refresh
@@ -15,6 +16,7 @@ from strata.operators.cleaning import (
     rejected_records,
     stamp,
 )
+from strata.operators.dedup import latest_per_key
 from strata.operators.marts import count_by
 from strata.operators.quality import quality_report as quality_rules
 from strata.plans.inputs import (
@@ -222,13 +224,37 @@ def ingest_bronze(spark: SparkSession, folder: str, out: str | None = None) -> D
     return land_bronze(Tables(spark, folder).batches, out)
 
 
+@dataclass
+class SilverRun:
+    """Silver as written, and the rows seen at each stage of the build."""
+
+    silver: DataFrame
+    counts: dict[str, int]
+
+
 def build_silver_from(
     bronze: DataFrame, manifest: DataFrame, out: str, at: dt.datetime | None = None
-) -> DataFrame:
-    """Clean the initial lines of Bronze, keep each customer's latest record, stamp, write to ``out``."""
-    silver = stamp(silver_records(lines_of_kind(bronze, manifest, INITIAL)), STAMP, at)
-    write_new(silver, out)
-    return bronze.sparkSession.read.parquet(out)
+) -> SilverRun:
+    """Clean the initial lines of Bronze, keep each customer's latest record, stamp, write to ``out``.
+
+    The rows entering (``bronze``), passing validation (``validated``) and
+    leaving (``silver``) are observed during the write, at no extra pass.
+    """
+    seen, kept, written = Observation("bronze"), Observation("validated"), Observation("silver")
+    lines = lines_of_kind(bronze, manifest, INITIAL).observe(seen, F.count(F.lit(1)).alias("n"))
+    valid = clean_records(lines).observe(kept, F.count(F.lit(1)).alias("n"))
+    silver = stamp(latest_per_key(valid).select(*RECORD_COLUMNS), STAMP, at)
+    write_new(silver.observe(written, F.count(F.lit(1)).alias("n")), out)
+    counts = {"bronze": seen.get["n"], "validated": kept.get["n"], "silver": written.get["n"]}
+    return SilverRun(bronze.sparkSession.read.parquet(out), {k: int(v) for k, v in counts.items()})
+
+
+def silver_job(
+    spark: SparkSession, folder: str, at: dt.datetime | None = None, out: str | None = None
+) -> SilverRun:
+    """Build Silver from the landed lines and report the rows at each stage."""
+    t = Tables(spark, folder)
+    return build_silver_from(t.batches, t.manifest, out or workspace(spark, "silver"), at)
 
 
 def build_silver(
@@ -239,9 +265,7 @@ def build_silver(
     The landed lines are Bronze; Silver goes to a new location, never over
     the table being read.
     """
-    t = Tables(spark, folder)
-    out = out or workspace(spark, "silver")
-    return build_silver_from(t.batches, t.manifest, out, at)
+    return silver_job(spark, folder, at, out).silver
 
 
 def publish_silver(

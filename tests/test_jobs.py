@@ -190,3 +190,12 @@ def test_gold_job_summaries(spark, data_dir, scratch):
     assert same_multiset(run.by_city.collect(), count_by_city(spark, folder).collect())
     assert same_multiset(run.by_status.collect(), count_by_status(spark, folder).collect())
     assert run.by_state.columns == ["state", "count"]
+
+
+def test_silver_job_reports_its_stage_counts(spark, data_dir, scratch):
+    from strata.plans.silver import silver_job, stage_row_counts
+
+    folder = f"{data_dir}/odd"
+    run = silver_job(spark, folder, at=AT, out=f"{scratch}/silver")
+    assert run.counts == {r["stage"]: r["row_count"] for r in stage_row_counts(spark, folder).collect()}
+    assert run.silver.count() == run.counts["silver"]
