@@ -199,3 +199,37 @@ def test_silver_job_reports_its_stage_counts(spark, data_dir, scratch):
     run = silver_job(spark, folder, at=AT, out=f"{scratch}/silver")
     assert run.counts == {r["stage"]: r["row_count"] for r in stage_row_counts(spark, folder).collect()}
     assert run.silver.count() == run.counts["silver"]
+
+
+def test_cdc_stream_recovers_from_a_failed_step(spark, scratch, monkeypatch):
+    import strata.streaming.changes as stream_changes
+
+    folder = f"{scratch}/tables"
+    _versioned(spark, folder)
+    t = Tables(spark, folder)
+    table = t.attach(f"{scratch}/t")
+    real_merge = stream_changes.merge_prepared
+    calls = []
+
+    def merge_then_fail(*args, **kwargs):
+        run = real_merge(*args, **kwargs)
+        calls.append(run.version)
+        if len(calls) == 1:
+            raise RuntimeError("lost while the step was running")
+        return run
+
+    monkeypatch.setattr(stream_changes, "merge_prepared", merge_then_fail)
+    path = f"{folder}/customer_cdc*.parquet"
+    q = stream_cdc(spark, path, table, t.manifest, f"{scratch}/ck", f"{scratch}/w1", base=folder)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    assert table.current_version() == 1
+    monkeypatch.setattr(stream_changes, "merge_prepared", real_merge)
+    q = stream_cdc(spark, path, table, t.manifest, f"{scratch}/ck", f"{scratch}/w2", base=folder)
+    q.awaitTermination()
+    assert table.current_version() == 2
+    assert table.applied_batches() == {4, 5}
+    state = t.current()
+    for b in (4, 5):
+        state = apply_cdc(state, latest_per_key(clean_changes(t.changes.filter(F.col("batch_id") == b))))
+    assert same_multiset(state.collect(), table.read().collect())
