@@ -233,3 +233,38 @@ def test_cdc_stream_recovers_from_a_failed_step(spark, scratch, monkeypatch):
     for b in (4, 5):
         state = apply_cdc(state, latest_per_key(clean_changes(t.changes.filter(F.col("batch_id") == b))))
     assert same_multiset(state.collect(), table.read().collect())
+
+
+@pytest.fixture(scope="module")
+def uninterrupted(spark, tmp_path_factory):
+    """Tables with later files of every kind, and the rows and audit log of one whole run."""
+    root = tmp_path_factory.mktemp("uninterrupted")
+    folder = f"{root}/tables"
+    _versioned(spark, folder)
+    whole = run_pipeline(spark, folder, at=AT, root=f"{root}/whole", strict=False)
+    return folder, whole.rows().collect(), whole.audit().collect()
+
+
+@pytest.mark.parametrize("lost", [0, 2, 3], ids=["initial", "upsert", "cdc"])
+def test_run_continues_after_losing_an_audit_record(spark, scratch, monkeypatch, uninterrupted, lost):
+    import strata.plans.end_to_end as e2e
+    from strata.plans.end_to_end import continue_pipeline
+
+    folder, whole_rows, whole_audit = uninterrupted
+    real = e2e._log_version
+
+    def lose_record(table, version, *args, **kwargs):
+        if version == lost:
+            raise RuntimeError("stopped before the record was logged")
+        return real(table, version, *args, **kwargs)
+
+    monkeypatch.setattr(e2e, "_log_version", lose_record)
+    with pytest.raises(RuntimeError):
+        run_pipeline(spark, folder, at=AT, root=f"{scratch}/parts", strict=False)
+    monkeypatch.setattr(e2e, "_log_version", real)
+    if lost > 0:
+        logged = {r["version"] for r in spark.read.parquet(f"{scratch}/parts/audit").collect()}
+        assert lost not in logged and 1 in logged
+    finished = continue_pipeline(spark, folder, f"{scratch}/parts", at=AT, strict=False)
+    assert same_multiset(finished.rows().collect(), whole_rows)
+    assert same_multiset(finished.audit().collect(), whole_audit)
