@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, pieces, token_counts, url_filter
+from strata.llm import exact_dedup, pieces, token_counts, toxicity, url_filter
 from strata.llm.url_filter import ALLOW, BLOCK, HostRule
 from strata.sources.tables import read_table
+from strata.sources.workspace import workspace
 
 #: Verdicts for whole hosts and languages of the crawl, which go before the vocabulary.
 HOST_RULES = (
@@ -44,3 +46,22 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as SentencePiece piece numbers."""
     return pieces.encode_documents(read_table(spark, folder, "documents"), vocabulary_file("piece_bpe_32k.model"))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The toxicity model, fitted on labelled documents outside the held-out fifth."""
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    path = workspace(spark, "labelled-texts")
+    toxicity.sample_labelled(read_table(spark, folder, "documents"), labels).write.parquet(path)
+    return toxicity.fit_toxicity(spark.read.parquet(path))
+
+
+def held_out() -> Column:
+    """Whether a document belongs to the fifth that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document."""
+    scored = toxicity.score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")

@@ -22,6 +22,7 @@ _LONG_WORD = 64  # longer words are hashed one by one
 _BYTE = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32, _BYTE).astype(np.uint8)
 _IN_WORD = ~((_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13)))
+_LETTERS = (_BYTE >= 128) | ((_BYTE >= 97) & (_BYTE <= 122))  # in lower case
 #: Masks that keep the first n bytes of eight, little-endian.
 _KEEP = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 _M1, _M2, _M3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -56,13 +57,12 @@ def _pieces(data: np.ndarray) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in a row, and the n + 1 word offsets of the texts."""
-    hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+def _word_runs(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Pieces of the texts in lower case, each with its place and with where its words begin and how long they are."""
     filled = offsets[:-1][np.diff(offsets) > 0]
     for a, b in _pieces(data):
         raw = _LOWER[data[a:b]]
-        inside = _IN_WORD[raw]
+        inside = in_word[raw]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
@@ -70,12 +70,33 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         first[cuts] = inside[cuts]
         last[cuts - 1] = inside[cuts - 1]
         begin = np.flatnonzero(first)
-        size = np.flatnonzero(last) + 1 - begin
+        yield a, raw, begin, np.flatnonzero(last) + 1 - begin
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in a row, and the n + 1 word offsets of the texts."""
+    hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for a, raw, begin, size in _word_runs(data, offsets, _IN_WORD):
         hashes.append(_hash_runs(raw, begin, size))
         starts.append(begin + a)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
 
 
+def stem_hashes(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the short words and of the first 4, 5, 6 and 8 bytes of all words, with the numbers of their texts.
+
+    Here words are runs of letters: ASCII signs and digits part them, too.
+    """
+    for a, raw, begin, size in _word_runs(data, offsets, _LETTERS):
+        eights = np.ndarray(len(raw) + 1, "<u8", np.concatenate([raw, np.zeros(8, np.uint8)]), strides=(1,))
+        owner, heads = np.searchsorted(offsets, begin + a, "right") - 1, eights[begin]
+        short = size <= 8
+        yield mix((heads[short] & _KEEP[size[short]]) * _M1), owner[short]
+        for k in (4, 5, 6, 8):
+            long = size >= k
+            yield mix((heads[long] & _KEEP[k]) * _M1 + np.uint64(k)), owner[long]
+
+
 def _hash_runs(raw: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
     """A hash of each byte run, eight bytes at a time for all runs at once."""
     padded = np.concatenate([raw, np.zeros(8, np.uint8)])
