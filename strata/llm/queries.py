@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, exact_dedup, pieces, token_counts, toxicity, url_filter
+from strata.llm import decontaminate, exact_dedup, line_templates, pieces, token_counts, toxicity, url_filter
 from strata.llm.url_filter import ALLOW, BLOCK, HostRule
 from strata.sources.tables import read_table
 from strata.sources.workspace import workspace
@@ -70,3 +70,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold benchmark items, with the items; clean documents have no row."""
     return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, without the lines that earlier documents have."""
+    return line_templates.drop_repeated_lines(read_table(spark, folder, "documents"))
