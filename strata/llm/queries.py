@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, exact_dedup, line_templates, pieces, token_counts, toxicity, url_filter
+from strata.llm import decontaminate, exact_dedup, line_templates, pieces, similar_sets, token_counts, toxicity, url_filter
 from strata.llm.url_filter import ALLOW, BLOCK, HostRule
 from strata.sources.tables import read_table
 from strata.sources.workspace import workspace
@@ -75,3 +75,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, without the lines that earlier documents have."""
     return line_templates.drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return similar_sets.similar_groups(read_table(spark, folder, "documents"))
