@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, exact_dedup, line_templates, pieces, similar_sets, token_counts, toxicity, url_filter
+from strata.llm import decontaminate, exact_dedup, language_scores, line_templates, pieces, similar_sets, token_counts, toxicity, url_filter
 from strata.llm.url_filter import ALLOW, BLOCK, HostRule
 from strata.sources.tables import read_table
 from strata.sources.workspace import workspace
@@ -80,3 +80,13 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return similar_sets.similar_groups(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document reads like those labelled as good, rather than like the whole corpus."""
+    documents = read_table(spark, folder, "documents")
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good"))
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(good, "doc_id", "left")
+    texts = texts.select("text", F.coalesce("good", F.lit(False)).alias("target"))
+    vocabulary = language_scores.frequent_words(documents)
+    return language_scores.score_documents(documents, vocabulary, language_scores.loss_differences(texts, vocabulary))
