@@ -7,8 +7,8 @@ places belong to it; where they differ, the template has a variable field.
 A template that recurs across documents stays in the document with the
 smallest id and is dropped from all others.
 
-Everything is DataFrame expressions. What is shuffled per line is hashes and
-ids; the tokens follow only for leaves that recur. Groups are reduced to a
+Everything is DataFrame expressions. Most steps shuffle only hashes and ids
+of lines. Groups are reduced to a
 minimum or a most frequent line, which Spark combines before the shuffle, so a
 line in a third of all documents is no hot spot.
 """
@@ -29,13 +29,13 @@ ALIKE = 0.7
 
 
 def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The lines of all texts with their place, tokens, and the hashes of their leaf and of themselves."""
+    """The lines of all texts, digits generalised, with their place and the hashes of their leaf and of themselves."""
     text = F.col(text_column)
     lines = documents.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("version"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    tokens = F.split(F.regexp_replace(F.trim("line"), r"\d+", "<*>"), " ")
-    lines = lines.select("id", "version", "line_no", tokens.alias("tokens")).where(F.size("tokens") >= LEAST_TOKENS)
+    lines = lines.withColumn("line", F.regexp_replace(F.trim("line"), r"\d+", "<*>")).withColumn("tokens", F.split("line", " "))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH))
-    return lines.select("*", leaf.alias("leaf"), F.xxhash64("tokens").alias("template"))
+    lines = lines.where(F.size("tokens") >= LEAST_TOKENS)
+    return lines.select("id", "version", "line_no", "line", leaf.alias("leaf"), F.xxhash64("line").alias("template"))
 
 
 def _share_equal(a: Column, b: Column) -> Column:
@@ -46,7 +46,7 @@ def repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text_colu
     """One row per text with lines to drop: id, version (a hash of the text) and line_numbers, counted from 0."""
     spark = documents.sparkSession
     base = workspace(spark, "line-templates")
-    _lines(documents, id_column, text_column).drop("tokens").write.parquet(f"{base}/lines")
+    _lines(documents, id_column, text_column).drop("line").write.parquet(f"{base}/lines")
     lines = spark.read.parquet(f"{base}/lines")
 
     templates = lines.groupBy("leaf", "template").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("n"))
@@ -54,11 +54,11 @@ def repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text_colu
         F.min("first_id").alias("leaf_first"), F.max("last_id").alias("leaf_last"), F.count("*").alias("variants"),
         F.max_by("template", F.struct("n", "template")).alias("top"),
     )
-    # Only leaves with several lines need a look at the tokens.
+    # Only leaves with several lines need a look at the words.
     mixed = leaves.where("leaf_first < leaf_last and variants > 1").select("leaf", "top")
-    found = _lines(documents, id_column, text_column).join(mixed, "leaf").groupBy("leaf", "top", "template").agg(F.any_value("tokens").alias("tokens"))
-    found.write.parquet(f"{base}/tokens")
-    tokens = spark.read.parquet(f"{base}/tokens")
+    found = _lines(documents, id_column, text_column).select("leaf", "template", "line").join(mixed, "leaf")
+    found.groupBy("leaf", "top", "template").agg(F.any_value("line").alias("line")).write.parquet(f"{base}/variants")
+    tokens = spark.read.parquet(f"{base}/variants").withColumn("tokens", F.split("line", " "))
     tops = tokens.where("template = top").select("leaf", F.col("tokens").alias("pattern"))
     fits = tokens.join(tops, "leaf").where(_share_equal(F.col("tokens"), F.col("pattern")) >= ALIKE).select("leaf", "template", "top")
 
