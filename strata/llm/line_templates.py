@@ -32,10 +32,11 @@ def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The lines of all texts, digits generalised, with their place and the hashes of their leaf and of themselves."""
     text = F.col(text_column)
     lines = documents.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("version"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", F.regexp_replace(F.trim("line"), r"\d+", "<*>")).withColumn("tokens", F.split("line", " "))
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH))
-    lines = lines.where(F.size("tokens") >= LEAST_TOKENS)
-    return lines.select("id", "version", "line_no", "line", leaf.alias("leaf"), F.xxhash64("line").alias("template"))
+    lines = lines.withColumn("line", F.regexp_replace(F.trim("line"), r"\d+", "<*>"))
+    tokens = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    leaf = F.xxhash64(tokens, F.substring_index("line", " ", DEPTH))
+    lines = lines.select("id", "version", "line_no", "line", tokens.alias("n"), leaf.alias("leaf"), F.xxhash64("line").alias("template"))
+    return lines.where(F.col("n") >= LEAST_TOKENS).drop("n")
 
 
 def _share_equal(a: Column, b: Column) -> Column:
@@ -78,10 +79,12 @@ def drop_repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text
     the same text lose the same lines.
     """
     drops = repeated_lines(documents, id_column=id_column, text_column=text_column)
-    text = documents[text_column]
-    same = (documents[id_column] == drops["id"]) & (F.xxhash64(text) == drops["version"])
-    lines = F.split(text, "\n")
+    # Texts are split below the join, so that each is split once and not for every line taken from it.
+    text = F.col(text_column)
+    split = documents.withColumn(text_column, F.struct(F.split(text, "\n").alias("lines"), F.xxhash64(text).alias("version")))
+    lines = split[text_column]["lines"]
+    same = (split[id_column] == drops["id"]) & (split[text_column]["version"] == drops["version"])
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), drops["line_numbers"])
-    rebuilt = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
-    changed = F.when(drops["id"].isNull(), text).otherwise(rebuilt).alias(text_column)
-    return documents.join(drops, same, "left").select(*(changed if c == text_column else documents[c] for c in documents.columns))
+    left = F.when(drops["id"].isNull(), lines).otherwise(F.transform(kept, lambda i: F.get(lines, i)))
+    changed = F.array_join(left, "\n").alias(text_column)
+    return split.join(drops, same, "left").select(*(changed if c == text_column else split[c] for c in documents.columns))
