@@ -1,15 +1,16 @@
 """Join documents whose sets of word shingles have a Jaccard similarity of at least 0.8, and group them.
 
-Documents with equal sets count as one. Of two similar sets, the first shared
-shingle stands early in both, in any order of all shingles. With rare ones
-first, that makes an index of few entries:
-
-- a document is indexed by the rare shingles of its first fifth;
-- where frequent shingles reach into that part, the document has hardly
-  anything else, and another document may share only those with it. Then the
-  index takes combinations of two frequent shingles, neighbours in the order.
-  Two similar documents keep three quarters of their neighbours in common, so
-  a longer part of the combinations is sure to hold a shared one.
+Documents with equal sets count as one. The others are indexed by combinations
+of two shingles that are neighbours when the set is sorted. Two similar sets
+differ in at most a quarter as many shingles as they share, and each of those
+parts one pair of neighbours, so most combinations are the same in both, and
+the first part of them in any fixed order is sure to hold a shared one. A
+passage that unrelated documents share leaves hardly a trace: its shingles
+have other neighbours in each of them.
+
+Frequent shingles are sorted apart from the rare ones. A document is indexed by
+its rare ones; only where they are less than about half does the index also
+take combinations of frequent ones.
 
 Documents that meet in the index are gathered by the groups that they form
 there, in blocks of bounded size, and compared exactly. No pair is lost and none
@@ -49,21 +50,28 @@ def _digest(shingles: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).astype(np.int64))
 
 
+def _pairs(shingles: np.ndarray) -> np.ndarray:
+    """The hashes of neighbours in a sorted set, in an order of their own."""
+    return np.sort(mix(shingles[:-1] * np.uint64(3) + mix(shingles[1:])))
+
+
 def index_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The index entries of a set: of any two similar sets, at least one entry is the same."""
+    """The index entries of a set: any two similar sets that aren't equal have one in common.
+
+    With s shingles shared, s // 4 at most are in only one of the two sets.
+    """
     n = len(shingles)
-    first = n - -(-PERCENT * n // 100) + 1
-    if not len(frequent):
-        return shingles[:first]
-    common = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
-    rare = shingles[~common]
-    if len(rare) >= first:
-        return rare[:first]
-    often = shingles[common]
-    pairs = np.sort(mix(often[:-1] * np.uint64(3) + mix(often[1:])))
-    shared = -(-PERCENT * n // 100)  # with any similar set, of which at most a quarter as many differ
-    kept = shared - 1 - shared * (100 - PERCENT) // PERCENT
-    return np.concatenate([rare, pairs[: max(len(pairs) - kept + 1, 1)]])
+    shared = -(-PERCENT * n // 100)  # at least, with any similar set
+    if n < 4:
+        return shingles[:0]  # only an equal set is similar
+    common = np.zeros(n, bool)
+    if len(frequent):
+        common = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
+    rare, lost = _pairs(shingles[~common]), n - shared + n // 4
+    if len(rare) > lost:
+        return rare[: lost + 1]  # so many rare neighbours can't all be parted
+    often, kept = _pairs(shingles[common]), shared - 2 - shared // 4
+    return np.concatenate([rare, often[: max(len(often) - kept + 1, 0)]])
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
