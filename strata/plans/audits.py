@@ -218,7 +218,7 @@ def append_record(record: DataFrame, log_path: str) -> AuditRun:
     return AuditRun(log, record)
 
 
-def audit_job(
+def append_audit(
     spark: SparkSession,
     folder: str,
     pipeline_name: str = CDC_PIPELINE,
@@ -227,8 +227,8 @@ def audit_job(
 ) -> AuditRun:
     """Reconcile, append an audit record to a log continuing the audit history, and return both.
 
-    The record is appended before any gate; :meth:`AuditRun.gate` then fails
-    a run whose pipeline status is FAILED.
+    The record is appended whatever its status; :func:`audit_job` also fails
+    the run when it is FAILED.
     """
     t = Tables(spark, folder)
     log_path = log_path or f"{workspace(spark, 'audit')}/log"
@@ -240,6 +240,13 @@ def audit_job(
     return append_record(record, log_path)
 
 
+def audit_job(spark: SparkSession, folder: str, **settings) -> AuditRun:
+    """Append this run's audit record, as :func:`append_audit` does, then fail the run if its status is FAILED."""
+    run = append_audit(spark, folder, **settings)
+    run.gate()
+    return run
+
+
 def run_audit(
     spark: SparkSession,
     folder: str,
@@ -247,4 +254,4 @@ def run_audit(
     at: dt.datetime | None = None,
 ) -> DataFrame:
     """The audit log after appending this run's record: every earlier record plus the new one."""
-    return audit_job(spark, folder, pipeline_name, at).log
+    return append_audit(spark, folder, pipeline_name, at).log

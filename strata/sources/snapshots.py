@@ -42,6 +42,8 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("shared", T.BooleanType()),
         T.StructField("source_batch_id", T.LongType()),
         T.StructField("row_count", T.LongType()),
+        T.StructField("batch_ids", T.ArrayType(T.LongType())),
+        T.StructField("step", T.StringType()),
     ]
 )
 
@@ -152,6 +154,8 @@ class SnapshotTable:
                     "shared": F.lit(True),
                     "source_batch_id": F.lit(None).cast("bigint"),
                     "row_count": F.lit(None).cast("bigint"),
+                    "batch_ids": F.lit(None).cast("array<bigint>"),
+                    "step": F.lit(None).cast("string"),
                 }
             )
             .write.mode("errorifexists")
@@ -214,11 +218,15 @@ class SnapshotTable:
         applied_through: dt.datetime | None,
         committed_at: dt.datetime | None = None,
         source_batch_id: int | None = None,
+        batch_ids: Sequence[int] = (),
+        step: str | None = None,
     ) -> Commit:
         """Write ``rows`` as the next version and log it.
 
         ``source_batch_id`` records the file a version applied, so that a
-        restarted job can tell which files are done.
+        restarted job can tell which files are done; ``batch_ids`` records
+        the files of a version that applied several. ``step`` names the
+        stream step that applied them.
         """
         version = -1 if self.is_empty() else self.current_version()
         version += 1
@@ -236,6 +244,8 @@ class SnapshotTable:
             False,
             source_batch_id,
             written,
+            list(batch_ids) or ([] if source_batch_id is None else [source_batch_id]),
+            step,
         )
         self.spark.createDataFrame([entry], _LOG_SCHEMA).write.mode("append").parquet(
             self.history_path
@@ -243,6 +253,11 @@ class SnapshotTable:
         self.entries().append(dict(zip(_LOG_SCHEMA.names, entry)))
         return Commit(version, written)
 
-    def applied_batches(self) -> set[int]:
-        """Ids of the files already applied by some version."""
-        return {e["source_batch_id"] for e in self.entries() if e["source_batch_id"] is not None}
+    def applied_batches(self) -> dict[int, str | None]:
+        """Ids of the files applied since the table was last written anew, each with the stream step that did it."""
+        applied: dict[int, str | None] = {}
+        for entry in self.entries():
+            if entry["operation"] == WRITE:
+                applied = {}
+            applied |= dict.fromkeys(entry["batch_ids"] or [], entry["step"])
+        return applied

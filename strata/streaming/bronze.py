@@ -66,7 +66,6 @@ def stream_ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
         f"{folder.rstrip('/')}/customer_batches*.parquet",
         f"{root}/bronze",
         f"{root}/checkpoint",
-        files_per_step=1,
         base=folder,
     )
     query.awaitTermination()

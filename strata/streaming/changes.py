@@ -10,6 +10,7 @@ skips them, so no file is applied twice.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,14 @@ from strata.sources.workspace import workspace
 from strata.streaming.bronze import read_landing
 
 
-def apply_step(table: SnapshotTable, manifest: DataFrame, step: DataFrame, work: str) -> list[int]:
-    """Apply each not-yet-applied file of one micro-batch, in landing order."""
+def apply_step(table: SnapshotTable, manifest: DataFrame, step: DataFrame, work: str, name: str) -> list[int]:
+    """Apply each file of one micro-batch, in landing order.
+
+    ``name`` tells the step apart from all others and is the same when it is
+    replayed after a failure; files that it has applied by then are skipped. A
+    file that was applied otherwise raises an error: it has landed again or in
+    parts, and skipping it would lose its events.
+    """
     done = table.applied_batches()
     files = (
         step.select(BATCH)
@@ -35,6 +42,9 @@ def apply_step(table: SnapshotTable, manifest: DataFrame, step: DataFrame, work:
         .orderBy(F.col("landed_at").asc_nulls_last(), BATCH)
         .collect()
     )
+    again = [f[BATCH] for f in files if f[BATCH] in done and done[f[BATCH]] != name]
+    if again:
+        raise ValueError(f"change files {again} have been applied before; a file must land once, and whole")
     todo = [f for f in files if f[BATCH] not in done]
     versions = []
     # Sources do not depend on the table, so they are prepared side by side;
@@ -45,13 +55,13 @@ def apply_step(table: SnapshotTable, manifest: DataFrame, step: DataFrame, work:
                 prepare_source,
                 step.filter(F.col(BATCH) == F.lit(f[BATCH])),
                 clean_changes,
-                f"{work}/file-{f[BATCH]}",
+                f"{work}/file-{f[BATCH]}-{uuid.uuid4().hex[:8]}",
                 (OPERATION,),
             )
             for f in todo
         ]
         for file, source in zip(todo, sources):
-            run = merge_prepared(table, source.result(), apply_cdc, file["landed_at"], file[BATCH])
+            run = merge_prepared(table, source.result(), apply_cdc, file["landed_at"], file[BATCH], step=name)
             versions.append(run.version)
     return versions
 
@@ -75,7 +85,7 @@ def stream_cdc(
     events = read_landing(spark, path, CHANGE_SCHEMA, files_per_step, base)
 
     def step(batch: DataFrame, step_id: int) -> None:
-        apply_step(table, manifest, batch, f"{work}/step-{step_id}")
+        apply_step(table, manifest, batch, f"{work}/step-{step_id}", f"{checkpoint}#{step_id}")
 
     writer = events.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     if available_now:

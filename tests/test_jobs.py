@@ -225,10 +225,10 @@ def test_cdc_stream_recovers_from_a_failed_step(spark, scratch, monkeypatch):
         q.awaitTermination()
     assert table.current_version() == 1
     monkeypatch.setattr(stream_changes, "merge_prepared", real_merge)
-    q = stream_cdc(spark, path, table, t.manifest, f"{scratch}/ck", f"{scratch}/w2", base=folder)
+    q = stream_cdc(spark, path, table, t.manifest, f"{scratch}/ck", f"{scratch}/w1", base=folder)
     q.awaitTermination()
     assert table.current_version() == 2
-    assert table.applied_batches() == {4, 5}
+    assert set(table.applied_batches()) == {4, 5}
     state = t.current()
     for b in (4, 5):
         state = apply_cdc(state, latest_per_key(clean_changes(t.changes.filter(F.col("batch_id") == b))))

@@ -20,7 +20,7 @@ def test_commit_read_and_history(spark, scratch):
     assert (v0.version, v0.rows, v1.version, v1.rows, v2.version) == (0, 2, 1, 0, 2)
     assert table.read().count() == 1 and table.read(1).count() == 0 and table.read(0).count() == 2
     assert [r["version"] for r in table.history().orderBy("version").collect()] == [0, 1, 2]
-    assert table.applied_batches() == {7}
+    assert set(table.applied_batches()) == {7}
     assert table.row_count(0) == 2 and table.row_count() == 1
     with pytest.raises(ValueError):
         table.read(9)
