@@ -27,7 +27,7 @@ from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 #: The letter that stands for a space.
 MARKER = "▁"
 #: Characters encoded at a time, which bounds what a task holds.
-SLICE_CHARS = 4 << 20
+SLICE_CHARS = 1 << 19
 
 # Kinds of pieces and of models in the file format.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
