@@ -105,12 +105,13 @@ def estimate_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 20, tru
 
 def fit_linear(features: np.ndarray, targets: np.ndarray, penalty: float = 0.1, rounds: int = 10) -> tuple[np.ndarray, float]:
     """Weights and constant of a logistic regression on soft targets, by Newton's method."""
-    x = np.concatenate([features, np.ones((len(features), 1))], 1).astype(np.float32)
+    x = np.ones((len(features), features.shape[1] + 1), np.float32)
+    x[:, :-1] = features
     w, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w.astype(np.float32), -30, 30)))
-        curve = x.T @ (x * (p * (1 - p))[:, None]) + np.diag(ridge)
-        w = w - np.linalg.solve(curve.astype(np.float64), (p - targets) @ x + ridge * w)
+        curve = x.T @ (x * (p * (1 - p)).astype(np.float32)[:, None]) + np.diag(ridge)
+        w = w - np.linalg.solve(curve, (p - targets).astype(np.float32) @ x + ridge * w)
     return w[:-1], float(w[-1])
 
 
