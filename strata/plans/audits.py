@@ -155,27 +155,21 @@ def audit_every_version(spark: SparkSession, folder: str) -> DataFrame:
         hist.select((F.col(VERSION) + 1).alias(VERSION), F.col("applied_through").alias("since")),
         VERSION,
     )
-    # Each version's row count serves as "after" for itself and "before"
-    # for the next version: one scan of the version column.
-    sizes = (
-        t.versions.select(
-            F.inline(
-                F.array(
-                    F.struct(F.col(VERSION).alias(VERSION), F.lit(1).alias("a"), F.lit(0).alias("b")),
-                    F.struct((F.col(VERSION) + 1).alias(VERSION), F.lit(0).alias("a"), F.lit(1).alias("b")),
-                )
-            )
-        )
-        .groupBy(VERSION)
-        .agg(F.sum("a").alias("target_after_count"), F.sum("b").alias("target_before_count"))
+    # Each version's row count serves as "after" for itself and "before" for the next version.
+    stored = t.versions.groupBy(VERSION).agg(F.count(F.lit(1)).alias("n"))
+    after = stored.select(VERSION, F.col("n").alias("target_after_count"))
+    before = stored.select((F.col(VERSION) + 1).alias(VERSION), F.col("n").alias("target_before_count"))
+    sizes = after.unionByName(before, allowMissingColumns=True).groupBy(VERSION).agg(
+        F.sum("target_after_count").alias("target_after_count"), F.sum("target_before_count").alias("target_before_count")
     )
     files = raw_change_counts(t.changes, by=[BATCH]).join(
         t.manifest.select(BATCH, "landed_at"), BATCH
     )
-    landed = spans.join(
-        files,
-        (files["landed_at"] > spans["since"]) & (files["landed_at"] <= spans["applied_through"]),
-    ).groupBy(VERSION).agg(
+    # Meeting on the landing day first keeps this an equality join.
+    days = F.sequence(F.to_date("since"), F.to_date("applied_through"))
+    landed = spans.withColumn("day", F.explode(days)).join(
+        files.withColumn("day", F.to_date("landed_at")), "day"
+    ).where("landed_at > since AND landed_at <= applied_through").groupBy(VERSION).agg(
         F.sum("insert_count").alias("insert_count"), F.sum("delete_count").alias("delete_count")
     )
     out = (
