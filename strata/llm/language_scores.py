@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.words import text_bytes, word_hashes
+from strata.sources.workspace import workspace
 
 #: Words of the vocabulary, with one number more for all others and for the start of a text.
 #: The table of differences takes two bytes for each pair of words: 32 MB.
@@ -78,7 +79,9 @@ def loss_differences(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["before", "word", "target", "corpus"])
 
     rows = texts.select("text", "target").mapInArrow(count, "before long, word long, target long, corpus long")
-    pairs = rows.groupBy("before", "word").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus"))
+    path = workspace(texts.sparkSession, "word-pairs")  # read twice below, counted once
+    rows.groupBy("before", "word").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus")).write.parquet(path)
+    pairs = texts.sparkSession.read.parquet(path)
 
     singles = np.ones((2, size))
     for r in pairs.groupBy("word").agg(F.sum("target").alias("t"), F.sum("corpus").alias("c")).collect():
