@@ -206,15 +206,16 @@ def land_bronze(lines: DataFrame, path: str) -> DataFrame:
 
 
 def ingest_csv(
-    spark: SparkSession, path: str, out: str | None = None, null_value: str = ""
+    spark: SparkSession, path: str, out: str | None = None, null_value: str = "", multi_line: bool = False
 ) -> DataFrame:
     """Land delimited customer files as Bronze: twelve declared columns, values unchanged.
 
     The header must name the columns of a landed line; the types come from
-    the declared schema, so there is no inference pass. Bronze is written
-    to a new location and read back.
+    the declared schema, so there is no inference pass, and a line that
+    doesn't fit it fails the job. ``multi_line`` allows quoted line breaks.
+    Bronze is written to a new location and read back.
     """
-    lines = read_csv(spark, path, LINE_SCHEMA, null_value=null_value)
+    lines = read_csv(spark, path, LINE_SCHEMA, null_value=null_value, multi_line=multi_line)
     return land_bronze(lines, out or workspace(spark, "bronze-csv"))
 
 

@@ -22,6 +22,7 @@ def read_csv(
     schema: T.StructType | None = None,
     null_value: str = "",
     multi_line: bool = False,
+    bad_line_column: str | None = None,
 ) -> DataFrame:
     """Read delimited files with a header line.
 
@@ -31,17 +32,22 @@ def read_csv(
     their leading and trailing spaces. A field equal to ``null_value``
     reads as NULL: by default an empty field, as exports write it.
     ``multi_line`` allows quoted line breaks, at the cost of reading each
-    file in one task.
+    file in one task. A line that doesn't fit the schema fails the read; with
+    ``bad_line_column``, that column holds its text instead, and is NULL for
+    all other lines.
     """
     reader = (
         spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
+        .option("mode", "PERMISSIVE" if bad_line_column else "FAILFAST")
         .option("nullValue", null_value)
         .option("timestampNTZFormat", TIMESTAMP_PATTERN)
         .option("dateFormat", DATE_PATTERN)
         .option("multiLine", multi_line)
     )
     if schema is not None:
+        if bad_line_column:
+            schema = T.StructType([*schema.fields, T.StructField(bad_line_column, T.StringType())])
+            reader = reader.option("columnNameOfCorruptRecord", bad_line_column)
         reader = reader.schema(schema).option("enforceSchema", False)
     else:
         reader = reader.option("inferSchema", True)
