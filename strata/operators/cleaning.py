@@ -40,16 +40,6 @@ def require_not_null(df: DataFrame, cols: Iterable[str] = (KEY, "email")) -> Dat
     return df.filter(cond)
 
 
-def trim_columns(df: DataFrame, cols: Iterable[str] = TRIMMED_COLUMNS) -> DataFrame:
-    """Strip leading and trailing spaces from ``cols``; case is kept."""
-    return df.withColumns({c: trim_spaces(c) for c in cols})
-
-
-def normalize_codes(df: DataFrame, cols: Iterable[str] = CODE_COLUMNS) -> DataFrame:
-    """Trim and upper-case code columns without checking their values."""
-    return df.withColumns({c: normalize_code(c) for c in cols})
-
-
 def standardize(df: DataFrame, codes: Iterable[str] = CODE_COLUMNS) -> DataFrame:
     """Trim the free-text columns and normalize the code columns in one projection."""
     exprs = {c: trim_spaces(c) for c in TRIMMED_COLUMNS}
@@ -133,8 +123,3 @@ def rejected_changes(changes: DataFrame) -> DataFrame:
 def stamp(df: DataFrame, name: str = STAMP, at: dt.datetime | None = None) -> DataFrame:
     """Add one run time, the same on every row."""
     return df.withColumn(name, at_timestamp(at))
-
-
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Remove helper or stamp columns before publishing or a union."""
-    return df.drop(*cols)

@@ -3,10 +3,8 @@
 from strata.sources.files import (
     append_log,
     land_by_file,
-    overwrite_parquet,
     read_csv,
     read_log,
-    read_parquet,
     write_csv,
     write_new,
 )
@@ -27,10 +25,8 @@ __all__ = [
     "current_version",
     "latest_version",
     "lines_of_kind",
-    "overwrite_parquet",
     "read_csv",
     "read_log",
-    "read_parquet",
     "read_table",
     "rows_as_of",
     "rows_current",

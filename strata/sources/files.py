@@ -72,11 +72,6 @@ def write_csv(df: DataFrame, path: str, null_value: str = NULL_MARKER) -> None:
     )
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a Parquet table; filters and column selection reach the reader."""
-    return spark.read.parquet(path)
-
-
 def write_new(df: DataFrame, path: str) -> None:
     """Write a table to a location that must not exist yet."""
     df.write.mode("errorifexists").parquet(path)
@@ -95,16 +90,6 @@ def land_by_file(
     return lines.sparkSession.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def overwrite_parquet(df: DataFrame, path: str) -> None:
-    """Replace a whole Parquet table.
-
-    ``df`` must not read from ``path``: Spark deletes the old files before
-    the new ones are computed. Jobs in this library write each result to a
-    new location instead.
-    """
-    df.write.mode("overwrite").parquet(path)
-
-
 def append_log(df: DataFrame, path: str) -> None:
     """Append rows to a log table, creating it on first use."""
     df.write.mode("append").parquet(path)
