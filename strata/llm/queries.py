@@ -87,7 +87,5 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
     # The labels grow with the corpus, so they are never broadcast; hashing their ids spares sorting the texts.
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(good.hint("shuffle_hash"), "doc_id", "left")
-    texts = texts.select("text", F.coalesce("good", F.lit(False)).alias("target"))
-    vocabulary = language_scores.frequent_words(documents)
-    return language_scores.score_documents(documents, vocabulary, language_scores.loss_differences(texts, vocabulary))
+    texts = documents.select("doc_id", "text").join(good.hint("shuffle_hash"), "doc_id", "left")
+    return language_scores.score_documents(texts, target_column="good")

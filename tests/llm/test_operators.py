@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -199,13 +200,39 @@ def test_similar_groups_equal_brute_force(spark, monkeypatch, block):
     assert [rows[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
-def test_language_scores_tell_the_target_apart(spark):
+@pytest.mark.parametrize("frequent", [language_scores.FREQUENT, 10])
+def test_language_scores_tell_the_target_apart(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_scores, "FREQUENT", frequent)
     kinds = [prose(8, 40), prose(9, 40)]
-    texts = [" ".join(random.Random(k).choices(kinds[k % 2], k=60)) for k in range(60)]
-    rows = spark.createDataFrame([(t, k % 2 == 0) for k, t in enumerate(texts[:40])], "text string, target boolean")
-    vocabulary = language_scores.frequent_words(rows, 50)
-    table = language_scores.loss_differences(rows, vocabulary)
-    scores = {r.doc_id: r.loss_difference for r in language_scores.score_documents(documents(spark, texts), vocabulary, table).collect()}
+    texts = [" ".join(random.Random(k).choices(kinds[k % 2], k=60)) for k in range(60)] + [None, " "]
+    rows = spark.createDataFrame([(k, t, k % 2 == 0 and k < 40) for k, t in enumerate(texts)], "doc_id long, text string, target boolean")
+    scores = {r.doc_id: r.loss_difference for r in language_scores.score_documents(rows).collect()}
     assert max(scores[k] for k in range(40, 60, 2)) < min(scores[k] for k in range(41, 60, 2))
-    empty = language_scores.score_documents(documents(spark, [None, " "]), vocabulary, table).collect()
-    assert [r.loss_difference for r in empty] == [0.0, 0.0]
+    assert [scores[60], scores[61]] == [0.0, 0.0]
+
+
+def test_language_scores_count_every_pair_of_words(spark, monkeypatch):
+    monkeypatch.setattr(language_scores, "FREQUENT", 5)
+    monkeypatch.setattr(language_scores, "BUCKET_WORDS", 300)
+    words = prose(4, 60)
+    texts = [random.Random(k).choices(words, [1 / (i + 1) for i in range(60)], k=30) for k in range(50)]
+    rows = spark.createDataFrame([(k, " ".join(t), k % 3 == 0) for k, t in enumerate(texts)], "doc_id long, text string, target boolean")
+    scores = {r.doc_id: r.loss_difference for r in language_scores.score_documents(rows).collect()}
+
+    def counts(documents):
+        documents = [["", *t] for t in documents]
+        pairs = Counter(p for t in documents for p in zip(t, t[1:], strict=False))
+        return pairs, Counter(w for t in documents for w in t[1:]), Counter(b for t in documents for b in t[:-1])
+
+    frequent = {w for w, _ in counts(texts)[1].most_common(5)}
+    size, scale = 30 * 17, 17 / 50
+    total, smooth = size + len(counts(texts)[1]), language_scores.SMOOTHING
+    everyone = [counts(texts[::3])[1], counts(texts)[1]]
+    for k, text in enumerate(texts):
+        models = [counts([t for i, t in enumerate(texts) if i != k and i % step == 0]) for step in (3, 1)]
+        loss = 0.0
+        for b, w in zip(["", *text], text, strict=False):
+            for (pairs, singles, before), every, factor, sign in zip(models, everyone, (1, scale), (-1, 1), strict=True):
+                single = (every if w in frequent else singles)[w] * factor + 1
+                loss += sign * np.log((pairs[b, w] * factor + smooth * single / total) / (before[b] * factor + smooth))
+        assert scores[k] == pytest.approx(loss / 30, abs=2e-3)
