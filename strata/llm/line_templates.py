@@ -7,6 +7,9 @@ places belong to it; where they differ, the template has a variable field.
 A template that recurs across documents stays in the document with the
 smallest id and is dropped from all others.
 
+The sentences of long lines are in the tree, too. A passage that recurs with a
+word added, or behind other text, then goes but for the sentence that differs.
+
 Everything is DataFrame expressions. Most steps shuffle only hashes and ids
 of lines. Groups are reduced to a
 minimum or a most frequent line, which Spark combines before the shuffle, so a
@@ -22,21 +25,42 @@ from strata.sources.workspace import workspace
 
 #: Shorter lines are too common in prose to be called repeated.
 LEAST_TOKENS = 5
+#: Lines from this many tokens are also looked at by sentence.
+LONG_LINE = 25
+#: Shorter sentences recur in prose by chance.
+LEAST_SENTENCE = 8
 #: Leading tokens that lines of one leaf share.
 DEPTH = 3
 #: Share of equal tokens from which a line belongs to its leaf's template.
 ALIKE = 0.7
 
 
+# Between sentences, without taking any character.
+_SENTENCE_ENDS = r"(?<=[.!?][ \t]{1,3})(?=[^ \t])|(?<=[。！？])(?=.)"
+
+
+def _tokens(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
 def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The lines of all texts, digits generalised, with their place and the hashes of their leaf and of themselves."""
+    """The lines of all texts and the sentences of long ones, digits generalised, with their place and the hashes of their leaf and of themselves.
+
+    A line is part 0; its sentences are counted from 1.
+    """
     text = F.col(text_column)
     lines = documents.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("version"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", F.regexp_replace(F.trim("line"), r"\d+", "<*>"))
-    tokens = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    leaf = F.xxhash64(tokens, F.substring_index("line", " ", DEPTH))
-    lines = lines.select("id", "version", "line_no", "line", tokens.alias("n"), leaf.alias("leaf"), F.xxhash64("line").alias("template"))
-    return lines.where(F.col("n") >= LEAST_TOKENS).drop("n")
+    lines = lines.where(_tokens(F.trim("line")) >= LEAST_TOKENS)
+    parts = F.when(_tokens(F.col("line")) >= LONG_LINE, F.concat(F.array("line"), F.split("line", _SENTENCE_ENDS))).otherwise(F.array("line"))
+    lines = lines.select("id", "version", "line_no", F.posexplode(parts).alias("part", "line"))
+    lines = lines.withColumn("line", F.regexp_replace(F.trim("line"), r"\d+", "<*>")).withColumn("n", _tokens(F.col("line")))
+    lines = lines.where((F.col("part") == 0) | (F.col("n") >= LEAST_SENTENCE))
+    leaf = F.xxhash64("n", F.substring_index("line", " ", DEPTH))
+    return lines.select("id", "version", "line_no", "part", "line", leaf.alias("leaf"), F.xxhash64("line").alias("template"))
+
+
+def _place(line_no: Column, part: Column) -> Column:
+    return F.shiftleft(line_no.cast("long"), 32) + part
 
 
 def _share_equal(a: Column, b: Column) -> Column:
@@ -44,7 +68,11 @@ def _share_equal(a: Column, b: Column) -> Column:
 
 
 def repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per text with lines to drop: id, version (a hash of the text) and line_numbers, counted from 0."""
+    """One row per text with something to drop: id, version (a hash of the text), and what goes.
+
+    line_numbers has the lines that go whole, counted from 0; cut_lines those
+    that lose sentences, and sentences the places of these.
+    """
     spark = documents.sparkSession
     base = workspace(spark, "line-templates")
     _lines(documents, id_column, text_column).drop("line").write.parquet(f"{base}/lines")
@@ -67,14 +95,20 @@ def repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text_colu
     firsts = grouped.groupBy("leaf", "group").agg(F.min("first_id").alias("stays"), F.max("last_id").alias("last"))
     recurring = grouped.join(firsts.where("stays < last"), ["leaf", "group"]).select("leaf", "template", "stays")
     dropped = lines.join(recurring, ["leaf", "template"]).where("id > stays")
-    return dropped.groupBy("id", "version").agg(F.collect_set("line_no").alias("line_numbers"))
+    whole = F.col("part") == 0
+    return dropped.groupBy("id", "version").agg(
+        F.collect_set(F.when(whole, F.col("line_no"))).alias("line_numbers"),
+        F.collect_set(F.when(~whole, F.col("line_no"))).alias("cut_lines"),
+        F.collect_set(F.when(~whole, _place(F.col("line_no"), F.col("part")))).alias("sentences"),
+    )
 
 
 def drop_repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without the lines whose template an earlier document has; all rows and columns stay.
 
     Lines end at line feeds. Lines under ``LEAST_TOKENS`` tokens, and lines
-    repeated only within one document, stay. A text whose lines all go becomes
+    repeated only within one document, stay. Lines from ``LONG_LINE`` tokens that
+    stay lose the sentences that an earlier document has. A text whose lines all go becomes
     empty; NULL and empty texts stay as they are. Rows that repeat an id with
     the same text lose the same lines.
     """
@@ -85,6 +119,11 @@ def drop_repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text
     lines = split[text_column]["lines"]
     same = (split[id_column] == drops["id"]) & (split[text_column]["version"] == drops["version"])
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), drops["line_numbers"])
-    left = F.when(drops["id"].isNull(), lines).otherwise(F.transform(kept, lambda i: F.get(lines, i)))
+
+    def shortened(i: Column) -> Column:
+        sentences = F.filter(F.split(F.get(lines, i), _SENTENCE_ENDS), lambda _, k: ~F.array_contains(drops["sentences"], _place(i, k + 1)))
+        return F.when(F.array_contains(drops["cut_lines"], i), F.nullif(F.array_join(sentences, ""), F.lit(""))).otherwise(F.get(lines, i))
+
+    left = F.when(drops["id"].isNull(), lines).otherwise(F.transform(kept, shortened))
     changed = F.array_join(left, "\n").alias(text_column)
     return split.join(drops, same, "left").select(*(changed if c == text_column else split[c] for c in documents.columns))

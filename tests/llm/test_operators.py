@@ -172,6 +172,15 @@ def test_repeated_lines_stay_in_the_first_document(spark):
     assert out[0].id == "x" and out[0].component == 7
 
 
+def test_repeated_passages_go_from_other_lines(spark):
+    sentences = [" ".join(prose(k, 12)) + "." for k in range(5)]
+    longer = sentences[2].replace(" ", " added ", 1)
+    own = " ".join(prose(9, 10)) + "."
+    texts = [" ".join(sentences), "\n".join(["top", " ".join([own, *sentences[:2], longer, *sentences[3:]]), "end"]), " ".join(sentences[::-1]) + "\nend"]
+    out = {r.doc_id: r.text for r in line_templates.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert [out[i] for i in range(3)] == [texts[0], f"top\n{own} {longer} \nend", "end"]
+
+
 @pytest.mark.parametrize("block", [similar_sets.BLOCK_SHINGLES, 400])
 def test_similar_groups_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(similar_sets, "BLOCK_SHINGLES", block)
