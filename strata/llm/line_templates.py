@@ -2,8 +2,9 @@
 
 Lines are sorted into a tree of fixed depth, as log parsers do: by their number
 of tokens, then by their leading tokens, with digits generalised. In a leaf, the
-most frequent line is the template, and lines that agree with it in most
-places belong to it; where they differ, the template has a variable field.
+most frequent line is a template, and lines that agree with it in most
+places belong to it; where they differ, the template has a variable field. Of the
+lines that fit no template yet, the most frequent is the next one.
 A template that recurs across documents stays in the document with the
 smallest id and is dropped from all others.
 
@@ -67,6 +68,16 @@ def _share_equal(a: Column, b: Column) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.size(a)
 
 
+def _tops(variants: Column) -> Column:
+    """The templates among the lines of a leaf, which come by falling frequency: each line that fits none before it."""
+
+    def add(tops: Column, line: Column) -> Column:
+        known = F.exists(tops, lambda t: _share_equal(t["words"], line["words"]) >= ALIKE)
+        return F.when(known, tops).otherwise(F.concat(tops, F.array(line)))
+
+    return F.aggregate(variants, F.slice(variants, 1, 1), add)
+
+
 def repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per text with something to drop: id, version (a hash of the text), and what goes.
 
@@ -79,17 +90,16 @@ def repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text_colu
     lines = spark.read.parquet(f"{base}/lines")
 
     templates = lines.groupBy("leaf", "template").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("n"))
-    leaves = templates.groupBy("leaf").agg(
-        F.min("first_id").alias("leaf_first"), F.max("last_id").alias("leaf_last"), F.count("*").alias("variants"),
-        F.max_by("template", F.struct("n", "template")).alias("top"),
-    )
+    leaves = templates.groupBy("leaf").agg(F.min("first_id").alias("leaf_first"), F.max("last_id").alias("leaf_last"), F.count("*").alias("variants"))
     # Only leaves with several lines need a look at the words.
-    mixed = leaves.where("leaf_first < leaf_last and variants > 1").select("leaf", "top")
+    mixed = leaves.where("leaf_first < leaf_last and variants > 1").select("leaf")
     found = _lines(documents, id_column, text_column).select("leaf", "template", "line").join(mixed, "leaf")
-    found.groupBy("leaf", "top", "template").agg(F.any_value("line").alias("line")).write.parquet(f"{base}/variants")
-    tokens = spark.read.parquet(f"{base}/variants").withColumn("tokens", F.split("line", " "))
-    tops = tokens.where("template = top").select("leaf", F.col("tokens").alias("pattern"))
-    fits = tokens.join(tops, "leaf").where(_share_equal(F.col("tokens"), F.col("pattern")) >= ALIKE).select("leaf", "template", "top")
+    words = F.transform(F.split(F.any_value("line"), " "), lambda word: F.xxhash64(word))
+    found.groupBy("leaf", "template").agg(F.count("*").alias("n"), words.alias("words")).write.parquet(f"{base}/variants")
+    variants = spark.read.parquet(f"{base}/variants").groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("n", "template", "words")), asc=False).alias("variants"))
+    fits = variants.select("leaf", "variants", _tops(F.col("variants")).alias("tops")).select("leaf", "tops", F.explode("variants").alias("line"))
+    top = F.get(F.filter("tops", lambda t: _share_equal(t["words"], F.col("line.words")) >= ALIKE), F.lit(0))
+    fits = fits.select("leaf", "line.template", top["template"].alias("top"))
 
     grouped = templates.join(fits, ["leaf", "template"], "left").withColumn("group", F.coalesce("top", "template"))
     firsts = grouped.groupBy("leaf", "group").agg(F.min("first_id").alias("stays"), F.max("last_id").alias("last"))

@@ -172,6 +172,13 @@ def test_repeated_lines_stay_in_the_first_document(spark):
     assert out[0].id == "x" and out[0].component == 7
 
 
+def test_one_leaf_holds_several_templates(spark):
+    common = "posted by ann without any further words here"
+    texts = [common, common, common, "posted by ann on monday at noon sharp", "posted by ann on friday at noon sharp"]
+    out = {r.doc_id: r.text for r in line_templates.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert [out[i] for i in range(5)] == [common, "", "", texts[3], ""]
+
+
 def test_repeated_passages_go_from_other_lines(spark):
     sentences = [" ".join(prose(k, 12)) + "." for k in range(5)]
     longer = sentences[2].replace(" ", " added ", 1)
