@@ -206,7 +206,7 @@ def land_bronze(lines: DataFrame, path: str) -> DataFrame:
 
 
 def ingest_csv(
-    spark: SparkSession, path: str, out: str | None = None, null_value: str = "", multi_line: bool = False
+    spark: SparkSession, path: str, out: str | None = None, null_value: str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Land delimited customer files as Bronze: twelve declared columns, values unchanged.
 

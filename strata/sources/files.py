@@ -2,70 +2,75 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-
-# Marks a NULL field in files this library writes, so that an empty
-# string and a NULL stay apart when the files are read back.
-NULL_MARKER = "\\N"
-
 # Timestamps as landed files spell them; fractions of a second are optional.
 TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 WRITTEN_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_PATTERN = "yyyy-MM-dd"
 
 
+def csv_options(null_value: str | None = None, line_end: str | None = None) -> dict[str, str]:
+    """How delimited files are read without changing a value.
+
+    Quotes inside quoted values are doubled and a backslash is an ordinary
+    character. An empty field is NULL and ``""`` an empty text. Spark tells the
+    two apart by a text that stands for NULL; unless the files have one
+    themselves, it is drawn anew for each read, so no value can equal it.
+    """
+    options = {"escape": '"', "nullValue": null_value or uuid.uuid4().hex, "emptyValue": ""}
+    return options | ({"lineSep": line_end} if line_end else {})
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType | None = None,
-    null_value: str = "",
+    null_value: str | None = None,
     multi_line: bool = False,
-    bad_line_column: str | None = None,
+    line_end: str = "\n",
 ) -> DataFrame:
     """Read delimited files with a header line.
 
     With a ``schema``, column names are checked against the header
     (``enforceSchema`` off) and no inference pass is made; without one,
     Spark infers the types in an extra pass over the files. Values keep
-    their leading and trailing spaces. A field equal to ``null_value``
-    reads as NULL: by default an empty field, as exports write it.
+    their spaces, quotes and backslashes. An empty field reads as NULL, and so
+    does ``null_value`` where files write one; ``""`` is an empty text.
     ``multi_line`` allows quoted line breaks, at the cost of reading each
-    file in one task. A line that doesn't fit the schema fails the read; with
-    ``bad_line_column``, that column holds its text instead, and is NULL for
-    all other lines.
+    file in one task; its records end with ``line_end``. A line that doesn't
+    fit the schema fails the read.
     """
     reader = (
         spark.read.option("header", True)
-        .option("mode", "PERMISSIVE" if bad_line_column else "FAILFAST")
-        .option("nullValue", null_value)
+        .option("mode", "FAILFAST")
+        .options(**csv_options(null_value, line_end if multi_line else None))
         .option("timestampNTZFormat", TIMESTAMP_PATTERN)
         .option("dateFormat", DATE_PATTERN)
         .option("multiLine", multi_line)
     )
     if schema is not None:
-        if bad_line_column:
-            schema = T.StructType([*schema.fields, T.StructField(bad_line_column, T.StringType())])
-            reader = reader.option("columnNameOfCorruptRecord", bad_line_column)
         reader = reader.schema(schema).option("enforceSchema", False)
     else:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, null_value: str = NULL_MARKER) -> None:
-    """Write delimited files with a header, keeping spaces around values.
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write delimited files with a header, values unchanged.
 
-    NULL is written as ``null_value`` and an empty string as ``""``, so
-    :func:`read_csv` with the same ``null_value`` gives the rows back.
+    NULL is written as an empty field and an empty text as ``""``, so
+    :func:`read_csv` with ``multi_line`` gives the rows back.
     """
     (
         df.write.mode("errorifexists")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", null_value)
         .option("timestampNTZFormat", WRITTEN_TIMESTAMP_PATTERN)
         .option("dateFormat", DATE_PATTERN)
         .csv(path)

@@ -11,6 +11,7 @@ from tests.helpers import same_multiset
 ROWS = [
     (1, "", None, "  ", " a,b ", '"q"', "\ttab\xa0", dt.date(2020, 1, 1), None, dt.datetime(2025, 1, 2, 3, 4, 5), 7, 2),
     (None, "x" * 5000, "Ünï", None, "Pune", "MH", "IN", None, " Active", None, 7, 3),
+    (5, 'say "hi"', "ends in \\", "\\N", "two\nlines", "a\r\nb", '"', None, "null", None, 7, 4),
     (1000, "नेतो", "O'Brien", "a@b.test", "Saßemmar Vale", "", " ", dt.date(1900, 1, 1), "inactive ", dt.datetime(2026, 12, 31, 23, 59, 59), 8, 2),
 ]
 
@@ -18,7 +19,7 @@ ROWS = [
 def test_csv_round_trip_keeps_nulls_blanks_and_spaces(spark, scratch):
     df = spark.createDataFrame(ROWS, LINE_SCHEMA)
     write_csv(df, f"{scratch}/csv")
-    back = read_csv(spark, f"{scratch}/csv", LINE_SCHEMA, null_value="\\N")
+    back = read_csv(spark, f"{scratch}/csv", LINE_SCHEMA, multi_line=True)
     assert same_multiset([tuple(r) for r in back.collect()], ROWS)
 
 
