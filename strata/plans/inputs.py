@@ -91,7 +91,8 @@ def newest_landing(manifest: DataFrame, *kinds: str) -> dt.datetime | None:
     return manifest.filter(F.col("kind").isin(list(kinds))).agg(F.max("landed_at")).first()[0]
 
 
-def _row_bytes(df: DataFrame) -> Column:
+def row_bytes(df: DataFrame) -> Column:
+    """About how much memory a row takes."""
     size = F.lit(8 + 8 * len(df.columns))
     for f in df.schema.fields:
         if isinstance(f.dataType, T.StringType):
@@ -119,7 +120,7 @@ def materialize(df: DataFrame, path: str) -> Materialized:
     observed = df.observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(_row_bytes(df)), F.lit(0)).alias("bytes"),
+        F.coalesce(F.sum(row_bytes(df)), F.lit(0)).alias("bytes"),
     )
     observed.write.mode("errorifexists").parquet(path)
     metrics = obs.get

@@ -110,13 +110,17 @@ class SnapshotTable:
     The history rows (one per version) are read once and then kept up to
     date by :meth:`commit`, so looking a version up costs no Spark job.
     ``columns`` are the table's columns, in order; customer records by
-    default.
+    default. ``kept`` columns are stored beside them, such as where a row came
+    from; only :meth:`read` with ``whole`` returns them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, columns: Sequence[str] = RECORD_COLUMNS):
+    def __init__(
+        self, spark: SparkSession, root: str, columns: Sequence[str] = RECORD_COLUMNS, kept: Sequence[str] = ()
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.columns = list(columns)
+        self.kept = list(kept)
         self._entries: list[dict] | None = None
 
     @property
@@ -125,10 +129,10 @@ class SnapshotTable:
 
     @classmethod
     def create(
-        cls, spark: SparkSession, root: str, columns: Sequence[str] = RECORD_COLUMNS
+        cls, spark: SparkSession, root: str, columns: Sequence[str] = RECORD_COLUMNS, kept: Sequence[str] = ()
     ) -> SnapshotTable:
         """Start an empty table with an empty history."""
-        table = cls(spark, root, columns)
+        table = cls(spark, root, columns, kept)
         spark.createDataFrame([], _LOG_SCHEMA).write.mode("errorifexists").parquet(
             table.history_path
         )
@@ -203,13 +207,13 @@ class SnapshotTable:
             entry["row_count"] = self.read(entry[VERSION]).count()
         return entry["row_count"]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of ``version`` (newest by default), in the table's columns."""
+    def read(self, version: int | None = None, whole: bool = False) -> DataFrame:
+        """The rows of ``version`` (newest by default), in the table's columns; ``whole`` adds the kept ones."""
         entry = self.entry(version)
         rows = self.spark.read.parquet(entry["location"])
         if entry["shared"]:
             rows = rows.filter(F.col(VERSION) == F.lit(entry[VERSION]))
-        return rows.select(*self.columns)
+        return rows.select(*self.columns, *(self.kept if whole else []))
 
     def commit(
         self,
@@ -232,7 +236,7 @@ class SnapshotTable:
         version += 1
         location = f"{self.root}/snapshots/v{version:06d}-{uuid.uuid4().hex[:8]}"
         obs = Observation("commit")
-        counted = rows.select(*self.columns).observe(obs, F.count(F.lit(1)).alias("rows"))
+        counted = rows.select(*self.columns, *self.kept).observe(obs, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("errorifexists").parquet(location)
         written = int(obs.get["rows"])
         entry = (

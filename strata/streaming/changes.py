@@ -11,7 +11,6 @@ skips them, so no file is applied twice.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.operators.changes import apply_cdc
 from strata.operators.cleaning import clean_changes
 from strata.plans.inputs import Tables
-from strata.plans.merges import merge_prepared, prepare_source
+from strata.plans.merges import merge_prepared, prepare_sources
 from strata.schema import BATCH, CHANGE_SCHEMA, OPERATION
 from strata.sources.snapshots import SnapshotTable
 from strata.sources.workspace import workspace
@@ -46,23 +45,13 @@ def apply_step(table: SnapshotTable, manifest: DataFrame, step: DataFrame, work:
     if again:
         raise ValueError(f"change files {again} have been applied before; a file must land once, and whole")
     todo = [f for f in files if f[BATCH] not in done]
+    if not todo:
+        return []
+    sources = prepare_sources(step, clean_changes, f"{work}/files-{uuid.uuid4().hex[:8]}", [f[BATCH] for f in todo], (OPERATION,))
     versions = []
-    # Sources do not depend on the table, so they are prepared side by side;
-    # the merges run one after another, in landing order.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        sources = [
-            pool.submit(
-                prepare_source,
-                step.filter(F.col(BATCH) == F.lit(f[BATCH])),
-                clean_changes,
-                f"{work}/file-{f[BATCH]}-{uuid.uuid4().hex[:8]}",
-                (OPERATION,),
-            )
-            for f in todo
-        ]
-        for file, source in zip(todo, sources):
-            run = merge_prepared(table, source.result(), apply_cdc, file["landed_at"], file[BATCH], step=name)
-            versions.append(run.version)
+    for file in todo:
+        run = merge_prepared(table, sources[file[BATCH]], apply_cdc, file["landed_at"], file[BATCH], step=name)
+        versions.append(run.version)
     return versions
 
 

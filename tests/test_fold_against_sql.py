@@ -5,14 +5,21 @@ import datetime as dt
 import pytest
 
 from strata.plans.end_to_end import resume_pipeline, run_pipeline
-from strata.plans.inputs import CLEANED_RECORD_SQL, RECORD_LIST, Tables, latest_sql, replace_if_sql
-from strata.plans.silver import SILVER_RECORDS_SQL, quality_report_sql
+from strata.plans.inputs import CLEANED_RECORD_SQL, RECORD_LIST, Tables, latest_sql, replace_if_sql, valid_lines_sql
+from strata.plans.silver import quality_report_sql
 from tests.helpers import diff, duck, same_multiset
 
 AT = dt.datetime(2027, 1, 1, 6, 0, 0)
 VALUES = RECORD_LIST.split(", ")[1:]
-# Remaining record columns, ascending, settle ties between existing rows.
-REST = ", ".join(f"{c} ASC NULLS FIRST" for c in VALUES if c != "updated_at")
+# Remaining record columns, the greater value first, settle ties between existing rows.
+REST = ", ".join(f"{c} DESC NULLS LAST" for c in VALUES if c != "updated_at")
+# Every version also has the file and line that each row came from.
+TRACED = RECORD_LIST + ", batch_id, line_no"
+
+
+def _replace_if(condition):
+    lineage = "".join(f", CASE WHEN {condition} THEN s.{c} ELSE t.{c} END AS {c}" for c in ("batch_id", "line_no"))
+    return replace_if_sql(condition) + lineage
 
 
 def _batch_lines(batch_id):
@@ -33,25 +40,25 @@ def _batch_events(batch_id):
 def step_sql(kind, batch_id, cur):
     if kind == "incremental":
         return (
-            f"SELECT {RECORD_LIST} FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY "
-            f"updated_at DESC NULLS LAST, src DESC, batch_id DESC NULLS LAST, line_no DESC NULLS LAST, {REST}) AS rn "
-            f"FROM (SELECT {RECORD_LIST}, 1 AS src, NULL::BIGINT AS batch_id, NULL::BIGINT AS line_no FROM {cur} "
-            f"UNION ALL SELECT {RECORD_LIST}, 0, batch_id, line_no FROM ({_batch_lines(batch_id)}))) WHERE rn = 1"
+            f"SELECT {TRACED} FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY "
+            f"updated_at DESC NULLS LAST, src DESC, file DESC NULLS LAST, line DESC NULLS LAST, {REST}) AS rn "
+            f"FROM (SELECT {TRACED}, 1 AS src, NULL::BIGINT AS file, NULL::BIGINT AS line FROM {cur} "
+            f"UNION ALL SELECT {TRACED}, 0, batch_id, line_no FROM ({_batch_lines(batch_id)}))) WHERE rn = 1"
         )
     if kind == "upsert":
         return (
-            f"WITH t AS (SELECT * FROM {cur}), s AS ({latest_sql(_batch_lines(batch_id))}) "
-            f"SELECT t.customer_id, {replace_if_sql('s.updated_at > t.updated_at')} "
+            f"WITH t AS (SELECT * FROM {cur}), s AS ({latest_sql(_batch_lines(batch_id), TRACED)}) "
+            f"SELECT t.customer_id, {_replace_if('s.updated_at > t.updated_at')} "
             "FROM t LEFT JOIN s ON t.customer_id = s.customer_id "
-            f"UNION ALL SELECT {RECORD_LIST} FROM s WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.customer_id = s.customer_id)"
+            f"UNION ALL SELECT {TRACED} FROM s WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.customer_id = s.customer_id)"
         )
-    events = latest_sql(_batch_events(batch_id), RECORD_LIST + ", operation")
+    events = latest_sql(_batch_events(batch_id), TRACED + ", operation")
     newer_update = "s.operation = 'U' AND s.updated_at > t.updated_at"
     return (
         f"WITH t AS (SELECT * FROM {cur}), s AS ({events}) "
-        f"SELECT t.customer_id, {replace_if_sql(newer_update)} "
+        f"SELECT t.customer_id, {_replace_if(newer_update)} "
         "FROM t LEFT JOIN s ON t.customer_id = s.customer_id WHERE s.operation IS DISTINCT FROM 'D' "
-        f"UNION ALL SELECT {RECORD_LIST} FROM s WHERE s.operation = 'I' "
+        f"UNION ALL SELECT {TRACED} FROM s WHERE s.operation = 'I' "
         "AND NOT EXISTS (SELECT 1 FROM t WHERE t.customer_id = s.customer_id)"
     )
 
@@ -79,7 +86,7 @@ def _count(con, sql):
 def test_raw_to_gold_run_matches_sql_fold(spark, data_dir, scratch, scale):
     folder = f"{data_dir}/{scale}"
     con = duck(folder)
-    con.execute(f"CREATE TABLE v0 AS {SILVER_RECORDS_SQL}")
+    con.execute(f"CREATE TABLE v0 AS {latest_sql(valid_lines_sql(('initial',)), TRACED)}")
     initial_lines = "SELECT * FROM customer_batches WHERE batch_id IN (SELECT batch_id FROM batch_manifest WHERE kind = 'initial')"
     n0 = _count(con, "SELECT * FROM v0")
     expected = [(0, _count(con, initial_lines), 0, n0, n0, n0, 0, 0, _dq(con, "v0"))]
@@ -104,6 +111,9 @@ def test_raw_to_gold_run_matches_sql_fold(spark, data_dir, scratch, scale):
     want_rows = _rows(con, last)
     assert same_multiset(got_rows, want_rows), diff(got_rows, want_rows)
 
+    traced = [tuple(r) for r in run.sources().collect()]
+    assert same_multiset(traced, con.sql(f"SELECT customer_id, batch_id, line_no FROM {last}").fetchall())
+
     got = sorted(
         (r["version"], r["source_count"], r["target_before_count"], r["target_after_count"],
          r["expected_target_after_count"], r["insert_count"], r["update_count"], r["delete_count"],
@@ -124,7 +134,7 @@ def test_resume_matches_sql_fold(spark, data_dir, scratch, scale):
     con = duck(folder)
     cur, through = con.sql(
         "SELECT version, applied_through FROM version_history ORDER BY version DESC LIMIT 1").fetchall()[0]
-    con.execute(f"CREATE TABLE r0 AS SELECT {RECORD_LIST} FROM silver_versions WHERE version = {cur}")
+    con.execute(f"CREATE TABLE r0 AS SELECT {RECORD_LIST}, NULL::BIGINT AS batch_id, NULL::BIGINT AS line_no FROM silver_versions WHERE version = {cur}")
     files = _files(con, through)
     for i, (kind, batch_id) in enumerate(files, start=1):
         con.execute(f"CREATE TABLE r{i} AS {step_sql(kind, batch_id, f'r{i - 1}')}")
@@ -142,7 +152,7 @@ def test_cdc_stream_matches_sql_fold(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
     con = duck(folder)
     con.execute(
-        f"CREATE TABLE c0 AS SELECT {RECORD_LIST} FROM silver_versions "
+        f"CREATE TABLE c0 AS SELECT {RECORD_LIST}, NULL::BIGINT AS batch_id, NULL::BIGINT AS line_no FROM silver_versions "
         "WHERE version = (SELECT max(version) FROM version_history)"
     )
     files = con.sql(

@@ -182,6 +182,23 @@ def test_stopped_run_continues_to_the_same_result(spark, scratch):
     assert again.versions == whole.versions
 
 
+@pytest.mark.parametrize("stop_after", [0, 1, 2])
+def test_a_continued_run_applies_files_that_landed_before_the_initial_load(spark, scratch, stop_after):
+    from strata.plans.end_to_end import continue_pipeline
+
+    folder = f"{scratch}/tables"
+    lines = [record(1) + (2, 2), record(2, name="early", at=3) + (1, 2), record(3, name="late", at=4) + (3, 2)]
+    changes = [record(1, at=5) + ("D", 4, 2), record(4, at=5) + ("I", 4, 3)]
+    manifest = [landed(1, "upsert", 1), landed(4, "cdc", 2), landed(2, "initial", 3), landed(3, "incremental", 4)]
+    write_tables(spark, folder, lines, changes, manifest)
+    whole = run_pipeline(spark, folder, at=AT, root=f"{scratch}/whole", strict=False)
+    run_pipeline(spark, folder, at=AT, root=f"{scratch}/parts", strict=False, stop_after=stop_after)
+    finished = continue_pipeline(spark, folder, f"{scratch}/parts", at=AT, strict=False)
+    assert {r["customer_id"] for r in finished.rows().collect()} == {2, 3, 4}
+    assert same_multiset(finished.sources().collect(), whole.sources().collect())
+    assert same_multiset(finished.audit().collect(), whole.audit().collect())
+
+
 def test_gold_job_summaries(spark, data_dir, scratch):
     from strata.plans.gold import count_by_city, count_by_status, gold_job
 
