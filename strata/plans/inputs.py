@@ -56,6 +56,11 @@ class Tables:
         """One row per version of versioned Silver."""
         return self._read("version_history")
 
+    @property
+    def gold_builds(self) -> DataFrame:
+        """One row per version of Gold: its number, the Silver version it came from and when it was written."""
+        return self._read("gold_builds")
+
     @property
     def audit(self) -> DataFrame:
         """The audit log of earlier runs."""

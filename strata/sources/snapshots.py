@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -215,6 +215,38 @@ class SnapshotTable:
             rows = rows.filter(F.col(VERSION) == F.lit(entry[VERSION]))
         return rows.select(*self.columns, *(self.kept if whole else []))
 
+    def all_rows(self) -> DataFrame:
+        """The rows of all versions, each with its version number in front."""
+        places: dict[tuple[str, bool], list[int]] = {}
+        for e in self.entries():
+            places.setdefault((e["location"], e["shared"]), []).append(e[VERSION])
+        rows = None
+        for (location, shared), versions in places.items():
+            stored = self.spark.read.parquet(location)
+            if shared:
+                stored = stored.filter(F.col(VERSION).isin(versions))
+            else:
+                stored = stored.withColumn(VERSION, F.lit(versions[0]))
+            stored = stored.select(F.col(VERSION).cast("bigint").alias(VERSION), *self.columns, *self.kept)
+            rows = stored if rows is None else rows.unionByName(stored)
+        if rows is None:
+            raise ValueError("the table history is empty")
+        return rows
+
+    def rewrite(self, root: str, change: Callable[[DataFrame], DataFrame]) -> SnapshotTable:
+        """A copy of this table under ``root`` whose rows went through ``change``, all versions in one job.
+
+        Each version keeps its number and its history. This table stays as it is.
+        """
+        location = f"{root.rstrip('/')}/snapshots/all-{uuid.uuid4().hex[:8]}"
+        change(self.all_rows()).write.mode("errorifexists").partitionBy(VERSION).parquet(location)
+        copy = SnapshotTable(self.spark, root, self.columns, self.kept)
+        log = self.log().withColumns(
+            {"location": F.lit(location), "shared": F.lit(True), "row_count": F.lit(None).cast("bigint")}
+        )
+        log.write.mode("errorifexists").parquet(copy.history_path)
+        return copy
+
     def commit(
         self,
         rows: DataFrame,

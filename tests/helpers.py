@@ -16,6 +16,7 @@ TABLES = [
     "silver_versions",
     "version_history",
     "audit_history",
+    "gold_builds",
 ]
 
 
