@@ -71,8 +71,9 @@ def _leaves(node: Column, n: Column, fanout: int, level: int, above: Column) ->
         return F.array(F.struct(node["leaf"].alias("leaf"), node["digest"].alias("digest"), above.alias("proof")))
 
     def below(child: Column, place: Column) -> Column:
-        proof = F.when(n > fanout ** (level - 1), F.concat(_beside(node["children"], place), above)).otherwise(above)
-        return _leaves(child, n, fanout, level - 1, proof)
+        # Above the top of a tree, a node only passes through and has nothing beside it.
+        beside = F.filter(_beside(node["children"], place), lambda _: n > fanout ** (level - 1))
+        return _leaves(child, n, fanout, level - 1, F.concat(beside, above))
 
     return F.flatten(F.transform(node["children"], below))
 
