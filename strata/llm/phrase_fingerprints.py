@@ -30,14 +30,16 @@ NAMES = 64
 #: Rounds of coin tossing: 64-bit symbols come down to 128, 14, 8 and 6 labels.
 TOSSES = 4
 
-_PIECE = 1 << 21  # bytes parsed at a time; longer texts are cut at multiples of it
+_PIECE = 1 << 17  # bytes parsed at a time; longer texts are cut at multiples of it
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+#: An odd factor for each place in a phrase.
+_WEIGHTS = mix(np.arange(1, 65, dtype=np.uint64) * _M1) | np.uint64(1)
 
 
 def _name(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A hash of each run of symbols, in which their order counts."""
-    place = np.arange(len(symbols)) - np.repeat(starts, np.diff(np.append(starts, len(symbols))))
-    return mix(np.add.reduceat(mix(symbols * _M1 + place.astype(np.uint64)), starts) * _M2)
+    place = np.arange(len(symbols), dtype=np.int32) - np.repeat(starts.astype(np.int32), np.diff(np.append(starts, len(symbols))))
+    return mix(np.add.reduceat(symbols * _WEIGHTS[place % len(_WEIGHTS)], starts) + _M1)
 
 
 def _firsts(offsets: np.ndarray, n: int) -> np.ndarray:
@@ -46,29 +48,41 @@ def _firsts(offsets: np.ndarray, n: int) -> np.ndarray:
     return first
 
 
-def _parse(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One level: the names of the phrases of all texts in a row, and the offsets of the texts."""
-    # Repeats of one symbol have nothing to toss with, so each run becomes a symbol first.
+def _runs(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each run of one symbol, as that symbol and its length, with the offsets of the texts: repeats have nothing to toss with."""
     begins = _firsts(offsets, len(symbols))
     begins[1:] |= symbols[1:] != symbols[:-1]
     starts = np.flatnonzero(begins)
-    length = np.diff(np.append(starts, len(symbols))).astype(np.uint64)
-    runs = np.where(length > 1, mix(symbols[starts] + length * _M2), symbols[starts])
-    offsets = np.searchsorted(starts, offsets)
+    return symbols[starts], np.diff(np.append(starts, len(symbols))), np.searchsorted(starts, offsets)
 
-    first = _firsts(offsets, len(runs))
-    labels = runs
+
+def _phrases(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where phrases start. Neighbours in a text must differ."""
+    first = _firsts(offsets, len(symbols))
+    one, labels = symbols.dtype.type(1), symbols
     for _ in range(TOSSES):
         differs = np.empty_like(labels)
         differs[1:] = labels[1:] ^ labels[:-1]
-        differs[first] = 1  # a text's first symbol is told by its lowest bit
-        bit = np.bitwise_count((differs & -differs) - np.uint64(1)).astype(np.uint64)
-        labels = 2 * bit + ((labels >> bit) & np.uint64(1))
+        differs[first] = one  # a text's first symbol is told by its lowest bit
+        bit = np.bitwise_count((differs & -differs) - one).astype(labels.dtype)
+        labels = bit + bit + ((labels >> bit) & one)
     peak = first.copy()
     peak[1:-1] |= (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:]) & ~first[2:]
     peak[1:][first[:-1]] = first[1:][first[:-1]]  # no phrase of a single symbol at the start
-    starts = np.flatnonzero(peak)
-    return _name(runs, starts), np.searchsorted(starts, offsets)
+    return np.flatnonzero(peak)
+
+
+def _parse(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One level: the names of the phrases of all texts in a row, and the offsets of the texts."""
+    runs, length, offsets = _runs(symbols, offsets)
+    if symbols.dtype == np.uint8:
+        # Bytes are tossed in 16 bits, which is much faster; their names have the whole length.
+        starts = _phrases(runs + np.minimum(length - 1, 255).astype(np.uint16) * np.uint16(256), offsets)
+        names = runs + (length.astype(np.uint64) << np.uint64(8))
+    else:
+        names = np.where(length > 1, mix(runs + length.astype(np.uint64) * _M2), runs)
+        starts = _phrases(names, offsets)
+    return _name(names, starts), np.searchsorted(starts, offsets)
 
 
 def phrase_names(texts: pa.Array, levels: int = LEVELS) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +98,7 @@ def phrase_names(texts: pa.Array, levels: int = LEVELS) -> tuple[np.ndarray, np.
     a = 0
     while a < len(owner):
         b = max(a + 1, int(np.searchsorted(ends, begins[a] + _PIECE, "right")))
-        symbols = mix(data[begins[a] : ends[b - 1]].astype(np.uint64) + _M1)
+        symbols = data[begins[a] : ends[b - 1]]
         places = np.append(begins[a:b], ends[b - 1]) - begins[a]
         for _ in range(levels):
             symbols, places = _parse(symbols, places)
@@ -114,7 +128,7 @@ def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
             continue
         x, y = (np.frombuffer(bytes.fromhex(p or ""), ">u4") for p in (a, b))
         # The smallest names of both together are a fair sample of all their phrases.
-        sample = np.union1d(x, y)[: min(NAMES, max(len(x), len(y)))] if max(len(x), len(y)) == NAMES else np.union1d(x, y)
+        sample = np.union1d(x, y)[: NAMES if NAMES in (len(x), len(y)) else None]
         both = len(np.intersect1d(np.intersect1d(x, y), sample))
         shares.append(2 * both / (len(sample) + both))
     return pa.array(shares, pa.float64())
