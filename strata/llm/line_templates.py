@@ -1,20 +1,18 @@
-"""Drop lines that other documents already have, also where a few fields differ.
-
-Lines are sorted into a tree of fixed depth, as log parsers do: by their number
-of tokens, then by their leading tokens, with digits generalised. In a leaf, the
-most frequent line is a template, and lines that agree with it in most
-places belong to it; where they differ, the template has a variable field. Of the
-lines that fit no template yet, the most frequent is the next one.
-A template that recurs across documents stays in the document with the
-smallest id and is dropped from all others.
-
-The sentences of long lines are in the tree, too. A passage that recurs with a
-word added, or behind other text, then goes but for the sentence that differs.
-
-Everything is DataFrame expressions. Most steps shuffle only hashes and ids
-of lines. Groups are reduced to a
-minimum or a most frequent line, which Spark combines before the shuffle, so a
-line in a third of all documents is no hot spot.
+"""Drop lines and sentences that other documents already have, also where a field differs.
+
+Text is sorted into a tree of fixed depth, as log parsers do: by the number of tokens, then
+by the leading and the closing ones, with digits generalised. What lies between is a
+template's variable field, so each leaf of the tree is one template. A template that
+recurs across documents stays in the document with the smallest id and is dropped from all others.
+
+The unit is the sentence, and a line without an inner end of sentence is one. So a passage
+that recurs behind other text, or with a word added, goes but for the sentence that differs.
+Each unit has exactly one template, and the document that keeps a template
+is never robbed of it: nothing goes from the whole corpus.
+
+Everything is DataFrame expressions. Only hashes and ids of units are grouped, reduced to
+minima that Spark combines before the shuffle, so a line in a third
+of all documents is no hot spot, and no leaf is ever brought together.
 """
 
 from __future__ import annotations
@@ -24,116 +22,90 @@ from pyspark.sql import functions as F
 
 from strata.sources.workspace import workspace
 
-#: Shorter lines are too common in prose to be called repeated.
-LEAST_TOKENS = 5
-#: Lines from this many tokens are also looked at by sentence.
-LONG_LINE = 25
-#: Shorter sentences recur in prose by chance.
+#: Units of fewer tokens recur by chance; they go only where this many documents have them.
+LEAST_TOKENS, MANY_DOCUMENTS = 5, 5
+#: Shorter sentences are told apart by their neighbour in the line, too; from here on, templates have a variable field.
 LEAST_SENTENCE = 8
-#: Leading tokens that lines of one leaf share.
-DEPTH = 3
-#: Share of equal tokens from which a line belongs to its leaf's template.
-ALIKE = 0.7
+#: Shares of a template's tokens that lead and close it.
+LEADING, CLOSING = 0.4, 0.35
+#: Bytes that count as a token where words aren't parted by spaces.
+TOKEN_BYTES = 16
 
+# A sentence with the white space behind it, or the end of a line. Together they are the whole text.
+_UNIT = r"[^\n]*?(?:[.!?]++[ \t]++\n?|[。！？]++[ \t]*+\n?|\n)"
+_SPACES = " \t\r\n"
+_GONE = "￿"  # stands for the line feed of a dropped unit; no character of any script
 
-# Between sentences, without taking any character.
-_SENTENCE_ENDS = r"(?<=[.!?][ \t]{1,3})(?=[^ \t])|(?<=[。！？])(?=.)"
 
+def _units(text: Column) -> Column:
+    return F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(_UNIT), F.lit(0))
 
-def _tokens(line: Column) -> Column:
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
+def _tokens(text: Column) -> Column:
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
+    return F.greatest(spaces + 1, F.floor(F.octet_length(text) / TOKEN_BYTES).cast("int"))
 
-def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The lines of all texts and the sentences of long ones, digits generalised, with their place and the hashes of their leaf and of themselves.
 
-    A line is part 0; its sentences are counted from 1.
-    """
+def _templates(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Each unit of all texts: id, version (a hash of the text), place, template, and whether it is short."""
     text = F.col(text_column)
-    lines = documents.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("version"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    lines = lines.where(_tokens(F.trim("line")) >= LEAST_TOKENS)
-    parts = F.when(_tokens(F.col("line")) >= LONG_LINE, F.concat(F.array("line"), F.split("line", _SENTENCE_ENDS))).otherwise(F.array("line"))
-    lines = lines.select("id", "version", "line_no", F.posexplode(parts).alias("part", "line"))
-    lines = lines.withColumn("line", F.regexp_replace(F.trim("line"), r"\d+", "<*>")).withColumn("n", _tokens(F.col("line")))
-    lines = lines.where((F.col("part") == 0) | (F.col("n") >= LEAST_SENTENCE))
-    leaf = F.xxhash64("n", F.substring_index("line", " ", DEPTH))
-    return lines.select("id", "version", "line_no", "part", "line", leaf.alias("leaf"), F.xxhash64("line").alias("template"))
-
-
-def _place(line_no: Column, part: Column) -> Column:
-    return F.shiftleft(line_no.cast("long"), 32) + part
-
-
-def _share_equal(a: Column, b: Column) -> Column:
-    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.size(a)
-
-
-def _tops(variants: Column) -> Column:
-    """The templates among the lines of a leaf, which come by falling frequency: each line that fits none before it."""
-
-    def add(tops: Column, line: Column) -> Column:
-        known = F.exists(tops, lambda t: _share_equal(t["words"], line["words"]) >= ALIKE)
-        return F.when(known, tops).otherwise(F.concat(tops, F.array(line)))
-
-    return F.aggregate(variants, F.slice(variants, 1, 1), add)
-
-
-def repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per text with something to drop: id, version (a hash of the text), and what goes.
+    units = documents.select(
+        F.col(id_column).alias("id"), F.xxhash64(text).alias("version"), _units(F.regexp_replace(text, "[0-9]+", "0")).alias("units")
+    )
 
-    line_numbers has the lines that go whole, counted from 0; cut_lines those
-    that lose sentences, and sentences the places of these.
-    """
-    spark = documents.sparkSession
-    base = workspace(spark, "line-templates")
-    _lines(documents, id_column, text_column).drop("line").write.parquet(f"{base}/lines")
-    lines = spark.read.parquet(f"{base}/lines")
-
-    templates = lines.groupBy("leaf", "template").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("n"))
-    leaves = templates.groupBy("leaf").agg(F.min("first_id").alias("leaf_first"), F.max("last_id").alias("leaf_last"), F.count("*").alias("variants"))
-    # Only leaves with several lines need a look at the words.
-    mixed = leaves.where("leaf_first < leaf_last and variants > 1").select("leaf")
-    found = _lines(documents, id_column, text_column).select("leaf", "template", "line").join(mixed, "leaf")
-    words = F.transform(F.split(F.any_value("line"), " "), lambda word: F.xxhash64(word))
-    found.groupBy("leaf", "template").agg(F.count("*").alias("n"), words.alias("words")).write.parquet(f"{base}/variants")
-    variants = spark.read.parquet(f"{base}/variants").groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("n", "template", "words")), asc=False).alias("variants"))
-    fits = variants.select("leaf", "variants", _tops(F.col("variants")).alias("tops")).select("leaf", "tops", F.explode("variants").alias("line"))
-    top = F.get(F.filter("tops", lambda t: _share_equal(t["words"], F.col("line.words")) >= ALIKE), F.lit(0))
-    fits = fits.select("leaf", "line.template", top["template"].alias("top"))
-
-    grouped = templates.join(fits, ["leaf", "template"], "left").withColumn("group", F.coalesce("top", "template"))
-    firsts = grouped.groupBy("leaf", "group").agg(F.min("first_id").alias("stays"), F.max("last_id").alias("last"))
-    recurring = grouped.join(firsts.where("stays < last"), ["leaf", "group"]).select("leaf", "template", "stays")
-    dropped = lines.join(recurring, ["leaf", "template"]).where("id > stays")
-    whole = F.col("part") == 0
-    return dropped.groupBy("id", "version").agg(
-        F.collect_set(F.when(whole, F.col("line_no"))).alias("line_numbers"),
-        F.collect_set(F.when(~whole, F.col("line_no"))).alias("cut_lines"),
-        F.collect_set(F.when(~whole, _place(F.col("line_no"), F.col("part")))).alias("sentences"),
+    def with_neighbour(unit: Column, i: Column) -> Column:
+        before, after = F.get("units", i - 1), F.get("units", i + 1)
+        beside = F.when((i > 0) & ~before.endswith("\n"), before).when(~unit.endswith("\n"), after)
+        return F.struct(F.trim(unit, F.lit(_SPACES)).alias("unit"), F.trim(beside, F.lit(_SPACES)).alias("beside"))
+
+    units = units.select("id", "version", F.posexplode(F.transform("units", with_neighbour)).alias("place", "u")).select("id", "version", "place", "u.*")
+    units = units.where("unit != ''").withColumn("n", _tokens(F.col("unit")))
+    parted = F.col("n") >= LEAST_SENTENCE
+    leading, closing = (F.ceil(F.col("n") * share).cast("int") for share in (LEADING, CLOSING))
+    ends = (F.call_function("substring_index", F.col("unit"), F.lit(" "), count) for count in (leading, -closing))
+    field = F.xxhash64("n", *ends)
+    template = F.when(parted, field).otherwise(F.xxhash64("n", "unit", "beside"))
+    size = F.when(parted | F.col("beside").isNull(), F.col("n")).otherwise(F.col("n") + _tokens(F.col("beside")))
+    return units.select("id", "version", "place", template.alias("template"), (size < LEAST_TOKENS).alias("short"))
+
+
+def repeated_units(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per text with something to drop: id, version (a hash of the text) and the places of what goes."""
+    path = workspace(documents.sparkSession, "line-templates")
+    _templates(documents.where(F.col(id_column).isNotNull()), id_column, text_column).write.parquet(path)
+    units = documents.sparkSession.read.parquet(path)
+    recurring = units.where("not short").groupBy("template").agg(F.min("id").alias("stays"), F.max("id").alias("last")).where("stays < last")
+    held = units.where("short").select("template", "id").distinct()
+    common = held.groupBy("template").agg(F.min("id").alias("stays"), F.count("*").alias("n")).where(F.col("n") >= MANY_DOCUMENTS)
+    dropped = units.join(recurring.select("template", "stays").union(common.select("template", "stays")), "template").where("id > stays")
+    return dropped.groupBy("id", "version").agg(F.collect_set("place").alias("places"))
+
+
+def _without(units: Column, places: Column) -> Column:
+    """The text of some units without others; a line of which nothing is left goes with its line feed."""
+    kept = F.array_except(F.sequence(F.lit(0), F.size(units) - 1), places)
+    ends = F.filter(places, lambda i: F.get(units, i).endswith("\n"))
+    parts = F.concat(
+        F.transform(kept, lambda i: F.struct(i.alias("place"), F.get(units, i).alias("unit"))),
+        F.transform(ends, lambda i: F.struct(i.alias("place"), F.lit(_GONE).alias("unit"))),
     )
+    joined = F.array_join(F.transform(F.sort_array(parts), lambda part: part["unit"]), "")
+    whole = F.replace(F.regexp_replace(joined, f"([^\n{_GONE}]){_GONE}+", "$1\n"), F.lit(_GONE), F.lit(""))
+    return F.regexp_replace(whole, r"\n\z", "")
 
 
 def drop_repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents without the lines whose template an earlier document has; all rows and columns stay.
+    """The documents without the lines and sentences whose template an earlier document has; all rows and columns stay.
 
-    Lines end at line feeds. Lines under ``LEAST_TOKENS`` tokens, and lines
-    repeated only within one document, stay. Lines from ``LONG_LINE`` tokens that
-    stay lose the sentences that an earlier document has. A text whose lines all go becomes
-    empty; NULL and empty texts stay as they are. Rows that repeat an id with
-    the same text lose the same lines.
+    Lines end at line feeds. What is repeated only within one document stays, and so does what
+    has fewer than ``LEAST_TOKENS`` tokens, unless ``MANY_DOCUMENTS`` documents have it. A text
+    of which nothing is left becomes empty; NULL and empty texts stay as they are, and so do rows without an id. Rows that
+    repeat an id with the same text lose the same.
     """
-    drops = repeated_lines(documents, id_column=id_column, text_column=text_column)
-    # Texts are split below the join, so that each is split once and not for every line taken from it.
-    text = F.col(text_column)
-    split = documents.withColumn(text_column, F.struct(F.split(text, "\n").alias("lines"), F.xxhash64(text).alias("version")))
-    lines = split[text_column]["lines"]
-    same = (split[id_column] == drops["id"]) & (split[text_column]["version"] == drops["version"])
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), drops["line_numbers"])
-
-    def shortened(i: Column) -> Column:
-        sentences = F.filter(F.split(F.get(lines, i), _SENTENCE_ENDS), lambda _, k: ~F.array_contains(drops["sentences"], _place(i, k + 1)))
-        return F.when(F.array_contains(drops["cut_lines"], i), F.nullif(F.array_join(sentences, ""), F.lit(""))).otherwise(F.get(lines, i))
-
-    left = F.when(drops["id"].isNull(), lines).otherwise(F.transform(kept, shortened))
-    changed = F.array_join(left, "\n").alias(text_column)
-    return split.join(drops, same, "left").select(*(changed if c == text_column else split[c] for c in documents.columns))
+    drops = repeated_units(documents, id_column=id_column, text_column=text_column)
+    same = (documents[id_column] == drops["id"]) & (F.xxhash64(documents[text_column]) == drops["version"])
+    joined = documents.join(drops, same, "left")
+    # A lambda names the units, so that a text is cut once and not for every unit taken from it.
+    shortened = F.transform(F.array(_units(documents[text_column])), lambda units: _without(units, drops["places"]))[0]
+    changed = F.when(drops["places"].isNull(), documents[text_column]).otherwise(shortened)
+    return joined.select(*(changed.alias(text_column) if c == text_column else documents[c] for c in documents.columns))
