@@ -61,7 +61,7 @@ def _templates(documents: DataFrame, id_column: str, text_column: str) -> DataFr
     units = units.select("id", "version", F.posexplode(F.transform("units", with_neighbour)).alias("place", "u")).select("id", "version", "place", "u.*")
     units = units.where("unit != ''").withColumn("n", _tokens(F.col("unit")))
     parted = F.col("n") >= LEAST_SENTENCE
-    leading, closing = (F.ceil(F.col("n") * share).cast("int") for share in (LEADING, CLOSING))
+    leading, closing = F.ceil(F.col("n") * LEADING).cast("int"), F.floor(F.col("n") * CLOSING).cast("int")
     ends = (F.call_function("substring_index", F.col("unit"), F.lit(" "), count) for count in (leading, -closing))
     field = F.xxhash64("n", *ends)
     template = F.when(parted, field).otherwise(F.xxhash64("n", "unit", "beside"))

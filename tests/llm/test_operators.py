@@ -188,6 +188,35 @@ def test_repeated_passages_go_from_other_lines(spark):
     assert [out[i] for i in range(3)] == [texts[0], f"top\n{own} {longer} \nend", "end"]
 
 
+def test_short_and_unspaced_lines_go_where_many_documents_have_them(spark):
+    chinese = "这是一个很长的句子没有空格但是在许多文件中重复出现所以应该被删除掉"
+    texts = [f"{' '.join(prose(k, 9))}\nread more\n{chinese}\n{k} likes" for k in range(5)] + ["read on\nfew of us"] * 4
+    out = {r.doc_id: r.text for r in line_templates.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert out[0] == texts[0] and [out[k] for k in range(1, 5)] == [t.split("\n")[0] for t in texts[1:5]]
+    assert [out[k] for k in range(5, 9)] == texts[5:]
+
+
+def test_no_template_is_lost_from_all_documents(spark):
+    rng = random.Random(3)
+    parts = [" ".join(prose(k, rng.randint(1, 12))) + rng.choice([".", "!", "", "?!"]) for k in range(40)]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", "\n", "  \n", "\n\n"]) for _ in range(rng.randint(0, 12))) for _ in range(120)]
+    table = spark.createDataFrame([(k if k % 9 else None, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    out = line_templates.drop_repeated_lines(table)
+    kept, before = (line_templates._templates(t.where("doc_id is not null"), "doc_id", "text").where("not short") for t in (out, table))
+    # Templates of long sentences stand alone; short ones also depend on what stands beside them.
+    long = [p for p in parts if len(p.split()) >= 8]
+    found = {r.text for r in out.where("doc_id is not null").collect()}
+    assert kept.count() < before.count() and all(any(p in t for t in found) for p in long if any(p in t for k, t in enumerate(texts) if k % 9))
+    assert sorted(r.text for r in out.where("doc_id is null").collect()) == sorted(t for k, t in enumerate(texts) if k % 9 == 0)
+
+
+def test_many_lines_alike_are_no_burden(spark):
+    """Lines that share count, opening and end are one template, however many there are."""
+    lines = spark.range(100000).selectExpr("id as doc_id", "concat('sold by the shop of ', sha2(string(id), 256), ' at noon sharp') as text")
+    out = line_templates.drop_repeated_lines(lines)
+    assert out.where("text != ''").select("doc_id").collect() == [(0,)]
+
+
 @pytest.mark.parametrize("block", [similar_sets.BLOCK_SHINGLES, 400])
 def test_similar_groups_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(similar_sets, "BLOCK_SHINGLES", block)
