@@ -95,9 +95,10 @@ def format_conversations(
     role and text; repeated rows stay. A NULL role or text is empty, and so is
     its segment. A conversation beyond ``PART_BYTES`` comes as several rows
     with parts counted from 0, which follow each other; spans count from the
-    start of their part. So one task never holds a whole huge conversation.
+    start of their part. So one task never holds a whole huge conversation. Turns
+    without an id belong to no conversation and are left out.
     """
-    rows = turns.select(
+    rows = turns.where(F.col(id_column).isNotNull()).select(
         F.col(id_column),
         F.col(turn_column).alias("turn"),
         F.coalesce(role_column, F.lit("")).alias("role"),
@@ -134,9 +135,11 @@ def format_conversations(
             if held is not None:
                 table = pa.concat_tables([held, table])
             ids = table.column(0).to_numpy()
+            if ids[0] != held_id:
+                part = 0
             last = int(np.flatnonzero(ids != ids[-1])[-1]) + 1 if (ids != ids[-1]).any() else 0
             if last:
-                yield formatted(table.slice(0, last), part if held_id == ids[0] else 0)
+                yield formatted(table.slice(0, last), part)
                 part = 0
             held, held_id = table.slice(last), ids[-1]
             if held.nbytes > PART_BYTES:

@@ -158,6 +158,28 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert decontaminate.find_leaks(documents(spark, ODD), benchmark.limit(0)).count() == 0
 
 
+def test_conversations_in_parts_have_the_same_digests(spark, monkeypatch):
+    monkeypatch.setattr(chat_format, "PART_BYTES", 200)
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(name, "10")
+    sizes = [10, 10, 3, 27, 1, 9, 20, 10, 5]
+    turns = [(c, t, ("user", "assistant")[t % 2], f"turn {t} of {c} <|im_end|>") for c, n in enumerate(sizes) for t in range(n)]
+    table = spark.createDataFrame([*turns, (None, 1, "user", "of no conversation")], "conv_id long, turn long, role string, text string").coalesce(1)
+    try:
+        formatted = chat_format.format_conversations(table)
+        parts = formatted.groupBy("conv_id").max("part").collect()
+        rows = {r.conv_id: r for r in chat_format.digest_conversations(formatted).collect()}
+    finally:
+        spark.conf.unset(name)
+    assert max(r[1] for r in parts) > 0 and set(rows) == set(range(len(sizes)))
+    for c, n in enumerate(sizes):
+        own = [t for t in turns if t[0] == c]
+        trained = "".join(text for _, _, role, text in own if role == "assistant")
+        said = "".join(f"{role}\n{text}\n" for _, _, role, text in own)
+        want = (n, hashlib.sha256(said.encode()).hexdigest(), len(trained), hashlib.sha256(trained.encode()).hexdigest())
+        assert (rows[c].n_turns, rows[c].turns_sha256, rows[c].loss_chars, rows[c].loss_sha256) == want
+
+
 def test_repeated_lines_stay_in_the_first_document(spark):
     texts = [
         "own first line of the text\nposted by ann on day 12 at noon sharp",
