@@ -16,7 +16,7 @@ from strata.operators.cleaning import clean_changes, clean_records
 from strata.operators.dedup import latest_per_key
 from strata.operators.slices import in_slices, with_neighbour
 from strata.plans.inputs import VALID_EVENTS_SQL, Tables, valid_lines_sql
-from strata.schema import ACTIVE_STATUS, BATCH, CHANGE_SCHEMA, DELETE_OP, KEY, LINE, LINE_SCHEMA, OPERATION, ORDER_BY, RECORD_COLUMNS, VERSION
+from strata.schema import ACTIVE_STATUS, BATCH, CHANGE_SCHEMA, DELETE_OP, KEY, LINE, LINE_SCHEMA, OPERATION, ORDER_BY, RECORD_COLUMNS
 from strata.sources.files import land_by_file, write_new
 from strata.sources.snapshots import SnapshotTable
 from strata.sources.workspace import workspace
