@@ -7,10 +7,9 @@ fingerprint is within ``RADIUS`` bits: two such fingerprints differ in at most
 ``RADIUS // 8`` bits in one block at least. What the index finds is verified
 by the exact weighted similarity of the shingles.
 
-Only windows around shingles that an item has, and only where there are enough
-of them for the similarity asked for, are fingerprinted at all: others cannot
-pass the verification. A document is judged on its own, in one scan without a
-shuffle, however often a passage occurs.
+Windows with too few shingles of the benchmark as a whole can't be similar
+enough to any item, so they are not fingerprinted. A document is judged on its
+own, in one scan without a shuffle, however often a passage occurs.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ RADIUS = 23
 ITEMS_AT_ONCE = 20_000
 
 _BLOCKS = 8
-_WINDOWS = 4096  # fingerprinted at a time
+_PAIRS = 1 << 22  # windows times items looked up at a time
 
 
 def _sums(shingles: np.ndarray) -> np.ndarray:
@@ -55,77 +54,82 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.minimum(x, y).sum() / max(np.maximum(x, y).sum(), 1))
 
 
+class BlockIndex:
+    """Fingerprints by each of their blocks, with the items that are near a block's value."""
+
+    def __init__(self, prints: np.ndarray, radius: int) -> None:
+        self.prints, self.radius, self.near = prints, radius, []
+        values = np.arange(256, dtype=np.uint8)[:, None]
+        for block in range(_BLOCKS):
+            value, item = np.nonzero(np.bitwise_count(values ^ prints[:, block]) <= radius // _BLOCKS)
+            self.near.append((np.searchsorted(value, np.arange(257)), item.astype(np.int32)))
+
+    def within_radius(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a row of ``own`` and an item whose fingerprints are within the radius, nearest first."""
+        pairs = []
+        for block, (first, items) in enumerate(self.near):
+            begin = first[own[:, block]]
+            times = first[own[:, block].astype(np.int64) + 1] - begin
+            within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            pairs.append(np.repeat(np.arange(len(own)), times) * len(self.prints) + items[np.repeat(begin, times) + within])
+        window, item = np.divmod(np.unique(np.concatenate(pairs)), len(self.prints))
+        distance = np.bitwise_count(own[window] ^ self.prints[item]).sum(1)
+        order = np.argsort(distance, kind="stable")[: np.count_nonzero(distance <= self.radius)]
+        return window[order], item[order]
+
+
 class ItemIndex:
-    """Benchmark items by their shingles and by their fingerprints."""
+    """Benchmark items by their fingerprints, and which shingles the benchmark has."""
 
     def __init__(self, texts: list[str], threshold: float, radius: int = RADIUS) -> None:
-        words, offsets = word_hashes(*text_bytes(pa.array(texts, pa.string())))
-        flat, bounds = shingle_hashes(words, offsets)
-        self.threshold, self.radius = threshold, radius
+        flat, bounds = shingle_hashes(*word_hashes(*text_bytes(pa.array(texts, pa.string()))))
+        self.threshold = threshold
         self.items = [flat[a:b] for a, b in zip(bounds, bounds[1:])]
-        owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        order = np.lexsort((owner, flat))
-        flat, owner = flat[order], owner[order]
-        new = np.concatenate([[True], (flat[1:] != flat[:-1]) | (owner[1:] != owner[:-1])])[: len(flat)]
-        flat, self.owner = flat[new], owner[new]
-        self.shingles, first = np.unique(flat, return_index=True)
-        self.first = np.append(first, len(flat))
+        self.shingles = np.unique(flat)
         self.seen = np.zeros(1 << 20, bool)
         self.seen[self.shingles & np.uint64(0xFFFFF)] = True
-        self.by_size: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        self.by_size: dict[int, tuple[np.ndarray, BlockIndex]] = {}
         sizes = np.diff(bounds)
         for size in np.unique(sizes[sizes > 0]).tolist():
             members = np.flatnonzero(sizes == size)
             prints = np.concatenate([fingerprints(self.items[i], np.array([0]), size) for i in members])
-            near = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None, None] ^ prints) <= radius // _BLOCKS
-            self.by_size[size] = members, prints, near  # near: byte value, item, block
+            self.by_size[size] = members, BlockIndex(prints, radius)
 
-    def hits(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where shingles of items stand, with the item, once for each item that has the shingle."""
-        if not len(self.shingles):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    def known(self, shingles: np.ndarray) -> np.ndarray:
+        """The places of shingles that any item has."""
         maybe = np.flatnonzero(self.seen[shingles & np.uint64(0xFFFFF)])
+        if not len(maybe):
+            return maybe
         at = np.minimum(np.searchsorted(self.shingles, shingles[maybe]), len(self.shingles) - 1)
-        hit = self.shingles[at] == shingles[maybe]
-        maybe, at = maybe[hit], at[hit]
-        times = self.first[at + 1] - self.first[at]
-        within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        return np.repeat(maybe, times), self.owner[np.repeat(self.first[at], times) + within]
-
-    def leaks(self, document: np.ndarray, places: np.ndarray, items: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """Item, first shingle, size and similarity of every item that a document holds, given its hits."""
-        counts = np.bincount(items, minlength=len(self.items))
-        sizes = np.array([len(x) for x in self.items])
-        enough = (counts >= np.ceil(self.threshold * sizes - 1e-9)) & (sizes > 0)
+        return maybe[self.shingles[at] == shingles[maybe]]
+
+    def leaks(self, document: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """Item, first shingle, size and similarity of every item that a document holds, given its known places."""
         found: set[int] = set()
-        for size in np.unique(sizes[enough]).tolist():
+        for size, (members, index) in self.by_size.items():
             width = min(size, len(document))
-            near = places[enough[items] & (sizes[items] == size)]
-            steps = np.zeros(len(document) + 1, np.int64)  # up where windows with a hit begin, down behind the last
-            np.add.at(steps, np.maximum(near - width + 1, 0), 1)
-            np.add.at(steps, near + 1, -1)
+            # So many shingles must be shared for the similarity asked for.
+            least = max(int(np.ceil(self.threshold * (size + width) / (1 + self.threshold) - 1e-9)), 1)
+            if len(known) < least:
+                continue
+            first, last = known[: len(known) - least + 1], known[least - 1 :]
+            close = last - first < width
+            steps = np.zeros(len(document) + 2, np.int64)  # up where windows with enough begin, down behind the last
+            np.add.at(steps, np.maximum(last[close] - width + 1, 0), 1)
+            np.add.at(steps, first[close] + 1, -1)
             starts = np.flatnonzero(np.cumsum(steps)[: len(document) - width + 1])
-            breaks = np.flatnonzero(np.diff(starts) > 1) + 1
-            for run in np.split(starts, breaks):
-                for k in range(0, len(run), _WINDOWS):
-                    yield from self._verified(document, run[k : k + _WINDOWS], size, width, found)
+            for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
+                at_once = max(_PAIRS // len(members), 1)
+                for k in range(0, len(run), at_once):
+                    yield from self._verified(document, run[k : k + at_once], width, members, index, found)
 
     def _verified(
-        self, document: np.ndarray, starts: np.ndarray, size: int, width: int, found: set[int]
+        self, document: np.ndarray, starts: np.ndarray, width: int, members: np.ndarray, index: BlockIndex, found: set[int]
     ) -> Iterator[tuple[int, int, int, float]]:
-        members, prints, near = self.by_size[size]
         own = fingerprints(document[starts[0] : starts[-1] + width], starts - starts[0], width)
-        close = np.zeros((len(starts), len(members)), bool)
-        for block in range(_BLOCKS):
-            close |= near[own[:, block], :, block]
-        window, item = np.nonzero(close)
-        distance = np.bitwise_count(own[window] ^ prints[item]).sum(1)
-        for k in np.argsort(distance, kind="stable"):
-            if distance[k] > self.radius:
-                break
-            number = int(members[item[k]])
+        for window, item in zip(*index.within_radius(own), strict=True):
+            number, a = int(members[item]), int(starts[window])
             if number not in found:
-                a = int(starts[window[k]])
                 if (alike := similarity(document[a : a + width], self.items[number])) >= self.threshold - 1e-9:
                     found.add(number)
                     yield number, a, width, alike
@@ -162,14 +166,14 @@ def find_leaks(
             index = shared.value
             for batch in batches:
                 found = []
-                shingles, offsets = shingle_hashes(*word_hashes(*text_bytes(batch.column(1))))
-                places, hit_items = index.hits(shingles)
-                bounds = np.searchsorted(places, offsets)
+                words, word_offsets = word_hashes(*text_bytes(batch.column(1)))
+                shingles, offsets = shingle_hashes(words, word_offsets)
+                known, n_words = index.known(shingles), np.diff(word_offsets)
+                bounds = np.searchsorted(known, offsets)
                 for i in np.flatnonzero(np.diff(bounds)):
-                    a, b = bounds[i], bounds[i + 1]
                     document = shingles[offsets[i] : offsets[i + 1]]
-                    for item, start, size, alike in index.leaks(document, places[a:b] - offsets[i], hit_items[a:b]):
-                        found.append((i, numbers[item], start, size + SHINGLE_WORDS - 1, alike))
+                    for item, start, size, alike in index.leaks(document, known[bounds[i] : bounds[i + 1]] - offsets[i]):
+                        found.append((i, numbers[item], start, min(size + SHINGLE_WORDS - 1, int(n_words[i])), alike))
                 own, *others = zip(*found, strict=True) if found else [()] * 5
                 kinds = [kind.type for kind in to_arrow]
                 columns = [batch.column(0).take(pa.array(own, pa.int64())), *map(pa.array, others, kinds[1:])]

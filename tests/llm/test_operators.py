@@ -158,6 +158,44 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert decontaminate.find_leaks(documents(spark, ODD), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_equal_brute_force(spark):
+    """Every window of an item's size against every item, on edited copies of items among words of their own."""
+    rng, texts = random.Random(7), list(ODD)
+    items = [prose(k % 9, rng.choice([3, 5, 12, 30, 30, 41])) for k in range(24)] + [["word"] * 40]
+    for k in range(150):
+        words = prose(1000 + k, rng.randint(0, 40))
+        for _ in range(rng.randint(1, 3)):
+            copy = list(rng.choice(items))
+            for _ in range(rng.randint(0, 2)):
+                copy[rng.randrange(len(copy))] = "edited"
+            words += copy[rng.randint(0, 2) :] + prose(2000 + k, rng.choice([0, 9]))
+        texts.append(" ".join(words))
+
+    def shingles(words):
+        return [tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))] if words else []
+
+    def alike(a, b):
+        return (a & b).total() / (a | b).total()
+
+    expected = {}
+    for d, text in enumerate(texts):
+        own = shingles(re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower()))
+        for k, item in enumerate(map(shingles, items)):
+            windows = [Counter(own[i : i + len(item)]) for i in range(max(len(own) - len(item), 0) + 1)] if own else []
+            if len(own) > 2000:
+                windows = windows[:1]  # one word repeated: all windows are the same
+            if (best := max((alike(w, Counter(item)) for w in windows), default=0)) >= 0.8:
+                expected[d, k] = best
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    rows = {(r.doc_id, r.item_id): r for r in decontaminate.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert len(expected) > 100 and set(rows) == set(expected)
+    for (d, k), row in rows.items():
+        words = texts[d].lower().split()
+        window = words[row.start_word : row.start_word + row.n_words]
+        assert len(window) == row.n_words and 0.8 <= row.similarity <= expected[d, k] + 1e-9
+        assert alike(Counter(shingles(window)), Counter(shingles(items[k]))) == pytest.approx(row.similarity)
+
+
 def test_conversations_in_parts_have_the_same_digests(spark, monkeypatch):
     monkeypatch.setattr(chat_format, "PART_BYTES", 200)
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
