@@ -30,12 +30,10 @@ def text_sha256(texts: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256((t.as_buffer().to_pybytes() if t.is_valid else b"").lower()).hexdigest() for t in texts])
 
 
-def equal_text_groups(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document that shares its text with another: id, keep_id and group_size.
+def shared_texts(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per text that several documents have: text_sha256, keep_id (their largest id) and group_size.
 
-    keep_id is the largest id of the group. A document with a text of its own
-    has no row. NULL texts equal empty ones, and rows that repeat an id count
-    one by one. Other columns are not read.
+    NULL texts equal empty ones, and rows that repeat an id count one by one. Other columns are not read.
     """
     spark, path = documents.sparkSession, workspace(documents.sparkSession, "text-digests")
     start = F.translate(F.substring("text", 1, PREFIX_CHARS), _UPPER, _LOWER)
@@ -44,21 +42,23 @@ def equal_text_groups(documents: DataFrame, *, id_column: str = "doc_id", text_c
     # A length that one text has gives no pair of length and start twice, so one aggregate takes both steps.
     shared = keyed.groupBy("length", "start").count().where("count > 1").select("length", "start")
     survivors = keyed.join(shared, ["length", "start"], "left_semi")
-    survivors.select("id", text_sha256("text").alias("digest")).write.parquet(path)
-    digests = spark.read.parquet(path)
-    groups = digests.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    members = digests.join(groups.where("group_size > 1"), "digest")
-    return members.select(F.col("id").alias(id_column), "keep_id", "group_size")
+    survivors.select("id", text_sha256("text").alias("text_sha256")).write.parquet(path)
+    groups = spark.read.parquet(path).groupBy("text_sha256").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    return groups.where("group_size > 1")
 
 
 def judge_texts(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: id, keep_id, group_size, kept and text_sha256. Of equal texts the largest id is kept."""
-    groups = equal_text_groups(documents, id_column=id_column, text_column=text_column)
-    digests = documents.select(id_column, text_sha256(text_column).alias("text_sha256"))
-    return digests.join(groups.distinct(), id_column, "left").select(
-        id_column,
-        F.coalesce("keep_id", id_column).alias("keep_id"),
+    """One row per document: id, keep_id, group_size, kept and text_sha256. Of equal texts the largest id is kept.
+
+    A NULL id is smaller than any other. Rows that repeat both id and text are kept or dropped together.
+    """
+    groups = shared_texts(documents, id_column=id_column, text_column=text_column)
+    digests = documents.select(F.col(id_column).alias("id"), text_sha256(text_column).alias("text_sha256"))
+    keep = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
+    return digests.join(groups, "text_sha256", "left").select(
+        F.col("id").alias(id_column),
+        keep.alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-        F.coalesce(F.col("keep_id") == F.col(id_column), F.lit(True)).alias("kept"),
+        keep.eqNullSafe(F.col("id")).alias("kept"),
         "text_sha256",
     )

@@ -106,6 +106,15 @@ def test_equal_texts_keep_the_largest_id(spark):
         assert row.kept == (row.doc_id == row.keep_id) and row.text_sha256 == hashlib.sha256(key).hexdigest()
 
 
+def test_repeated_and_missing_ids_are_judged_by_their_text(spark):
+    rows = [(1, "own"), (1, "shared"), (2, "Shared"), (None, "shared"), (None, "alone"), (None, "both"), (None, "both"), (3, "twice"), (3, "twice")]
+    out = exact_dedup.judge_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = Counter((r.doc_id, r.keep_id, r.group_size, r.kept) for r in out.collect())
+    alone, shared = [(1, 1, 1, True), (None, None, 1, True)], [(1, 2, 3, False), (2, 2, 3, True), (None, 2, 3, False)]
+    assert found == Counter([*alone, *shared, *[(None, None, 2, True)] * 2, *[(3, 3, 2, True)] * 2])
+    assert exact_dedup.judge_texts(out.selectExpr("doc_id", "text_sha256 as text").limit(0)).count() == 0
+
+
 def test_token_counts_equal_the_library(spark):
     vocabulary = queries.vocabulary_file("byte_bpe_50k.json")
     rng = random.Random(3)
