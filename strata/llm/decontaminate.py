@@ -32,7 +32,7 @@ RADIUS = 23
 ITEMS_AT_ONCE = 20_000
 
 _BLOCKS = 8
-_PAIRS = 1 << 22  # windows times items looked up at a time
+_PAIRS = 1 << 20  # windows times items looked up at a time
 
 
 def _sums(shingles: np.ndarray) -> np.ndarray:
@@ -58,21 +58,20 @@ class BlockIndex:
     """Fingerprints by each of their blocks, with the items that are near a block's value."""
 
     def __init__(self, prints: np.ndarray, radius: int) -> None:
-        self.prints, self.radius, self.near = prints, radius, []
+        self.prints, self.radius = prints, radius
         values = np.arange(256, dtype=np.uint8)[:, None]
-        for block in range(_BLOCKS):
-            value, item = np.nonzero(np.bitwise_count(values ^ prints[:, block]) <= radius // _BLOCKS)
-            self.near.append((np.searchsorted(value, np.arange(257)), item.astype(np.int32)))
+        near = np.bitwise_count(values ^ prints.T[:, None, :]) <= radius // _BLOCKS  # block, value, item
+        entry, item = np.nonzero(near.reshape(_BLOCKS * 256, len(prints)))
+        self.first, self.near = np.searchsorted(entry, np.arange(_BLOCKS * 256 + 1)), item.astype(np.int32)
 
     def within_radius(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a row of ``own`` and an item whose fingerprints are within the radius, nearest first."""
-        pairs = []
-        for block, (first, items) in enumerate(self.near):
-            begin = first[own[:, block]]
-            times = first[own[:, block].astype(np.int64) + 1] - begin
-            within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            pairs.append(np.repeat(np.arange(len(own)), times) * len(self.prints) + items[np.repeat(begin, times) + within])
-        window, item = np.divmod(np.unique(np.concatenate(pairs)), len(self.prints))
+        entry = (own + np.arange(_BLOCKS) * 256).ravel()
+        begin = self.first[entry]
+        times = self.first[entry + 1] - begin
+        within = np.arange(times.sum()) + np.repeat(begin - np.cumsum(times) + times, times)
+        pairs = np.repeat(np.arange(len(entry)) // _BLOCKS, times) * len(self.prints) + self.near[within]
+        window, item = np.divmod(np.unique(pairs), len(self.prints))
         distance = np.bitwise_count(own[window] ^ self.prints[item]).sum(1)
         order = np.argsort(distance, kind="stable")[: np.count_nonzero(distance <= self.radius)]
         return window[order], item[order]
