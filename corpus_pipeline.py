@@ -7,6 +7,8 @@ rest is encoded.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,22 @@ from strata.sources.tables import read_table
 from strata.sources.workspace import workspace
 
 
+ROW = "__row"
+
+
+def without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents whose rows ``rejected`` doesn't return; it gets ``ROW``, which tells rows apart by id and text.
+
+    So a document without an id, or with one that another text has too, is judged by its own text.
+    """
+    rows = docs.withColumn(ROW, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    return rows.join(rejected(rows).select(ROW), ROW, "left_anti").select(docs.columns)
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity model doesn't call toxic."""
-    scores = toxicity.score_toxicity(docs, queries.toxicity_model(spark, sf_dir))
-    return docs.join(scores.where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    model = queries.toxicity_model(spark, sf_dir)
+    return without(docs, lambda rows: toxicity.score_toxicity(rows, model, id_column=ROW).where("predicted = 1"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,15 +41,19 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = similar_sets.similar_groups(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near-duplicates.
+
+    A hash of the text, always negative, stands for a missing id. Rows that repeat an id stay or go together.
+    """
+    rows = docs.withColumn(ROW, F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(F.lit(-(1 << 63)))))
+    copies = similar_sets.similar_groups(rows, id_column=ROW).where(F.col("component_id") != F.col(ROW)).select(ROW)
+    return rows.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no benchmark item."""
-    leaks = decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return without(docs, lambda rows: decontaminate.find_leaks(rows, benchmark, id_column=ROW))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
