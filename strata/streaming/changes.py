@@ -10,28 +10,31 @@ skips them, so no file is applied twice.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.changes import apply_cdc
-from strata.operators.cleaning import clean_changes
+from strata.plans.file_versions import stage_files
 from strata.plans.inputs import Tables
-from strata.plans.merges import merge_prepared, prepare_sources
-from strata.schema import BATCH, CHANGE_SCHEMA, OPERATION
-from strata.sources.snapshots import SnapshotTable
+from strata.schema import BATCH, CDC, CHANGE_SCHEMA
+from strata.sources.snapshots import SnapshotTable, StagedVersion
 from strata.sources.workspace import workspace
 from strata.streaming.bronze import read_landing
 
 
+def merge_prepared(table: SnapshotTable, location: str, version: StagedVersion, step: str) -> StagedVersion:
+    """Make the prepared version of one file the table's newest."""
+    table.commit_staged(location, [version], step)
+    return version
+
+
 def apply_step(table: SnapshotTable, manifest: DataFrame, step: DataFrame, work: str, name: str) -> list[int]:
     """Apply each file of one micro-batch, in landing order.
 
     ``name`` tells the step apart from all others and is the same when it is
     replayed after a failure; files that it has applied by then are skipped. A
     file that was applied otherwise raises an error: it has landed again or in
-    parts, and skipping it would lose its events.
+    parts, and skipping it would lose its events. All versions are written in one pass,
+    under the table's own folder (``work`` is not needed any more), and committed one by one.
     """
     done = table.applied_batches()
     files = (
@@ -47,12 +50,8 @@ def apply_step(table: SnapshotTable, manifest: DataFrame, step: DataFrame, work:
     todo = [f for f in files if f[BATCH] not in done]
     if not todo:
         return []
-    sources = prepare_sources(step, clean_changes, f"{work}/files-{uuid.uuid4().hex[:8]}", [f[BATCH] for f in todo], (OPERATION,))
-    versions = []
-    for file in todo:
-        run = merge_prepared(table, sources[file[BATCH]], apply_cdc, file["landed_at"], file[BATCH], step=name)
-        versions.append(run.version)
-    return versions
+    location, prepared = stage_files(table, None, step, [f.asDict() | {"kind": CDC} for f in todo], unique_keys=False)
+    return [merge_prepared(table, location, version.staged, name).version for version in prepared]
 
 
 def stream_cdc(
