@@ -32,3 +32,4 @@ def test_a_whole_run(spark, folder, scratch):
     assert run.versions == list(range(2 * FILES + 1))
     assert stored(run.table) == 2 * HELD + 2 * FILES
     assert run.audit().count() == 2 * FILES + 1
+    assert {r.customer_id: r.batch_id for r in run.sources().collect()} == {k: 20 + k if k < FILES else 1 for k in range(HELD)}
