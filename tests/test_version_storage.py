@@ -3,6 +3,7 @@
 import pytest
 
 from strata.plans.end_to_end import run_pipeline
+from strata.plans.withdrawal import withdraw
 from tests.helpers import landed, record, ts, write_tables
 
 HELD, FILES = 40, 6
@@ -33,3 +34,9 @@ def test_a_whole_run(spark, folder, scratch):
     assert stored(run.table) == 2 * HELD + 2 * FILES
     assert run.audit().count() == 2 * FILES + 1
     assert {r.customer_id: r.batch_id for r in run.sources().collect()} == {k: 20 + k if k < FILES else 1 for k in range(HELD)}
+
+
+def test_a_withdrawal(spark, folder, scratch):
+    done = withdraw(spark, folder, 20, root=f"{scratch}/w")
+    assert [(r.customer_id, r.first_name) for r in done.changes.collect()] == [(0, "new")]
+    assert stored(done.run.table) == 3 * HELD + 2 * FILES
