@@ -3,7 +3,9 @@
 import pytest
 
 from strata.plans.end_to_end import run_pipeline
+from strata.plans.inputs import Tables
 from strata.plans.withdrawal import withdraw
+from strata.streaming.changes import apply_step
 from tests.helpers import landed, record, ts, write_tables
 
 HELD, FILES = 40, 6
@@ -40,3 +42,10 @@ def test_a_withdrawal(spark, folder, scratch):
     done = withdraw(spark, folder, 20, root=f"{scratch}/w")
     assert [(r.customer_id, r.first_name) for r in done.changes.collect()] == [(0, "new")]
     assert stored(done.run.table) == 3 * HELD + 2 * FILES
+
+
+def test_a_stream_step(spark, folder, scratch):
+    t = Tables(spark, folder)
+    table = t.attach(f"{scratch}/table")
+    assert apply_step(table, t.manifest, t.changes, f"{scratch}/work", "stream#0") == list(range(1, FILES + 1))
+    assert stored(table) == HELD + FILES
