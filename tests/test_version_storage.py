@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans.end_to_end import run_pipeline
+from strata.plans.end_to_end import resume_pipeline, run_pipeline
 from strata.plans.inputs import Tables
 from strata.plans.withdrawal import withdraw
 from strata.streaming.changes import apply_step
@@ -49,3 +49,9 @@ def test_a_stream_step(spark, folder, scratch):
     table = t.attach(f"{scratch}/table")
     assert apply_step(table, t.manifest, t.changes, f"{scratch}/work", "stream#0") == list(range(1, FILES + 1))
     assert stored(table) == HELD + FILES
+
+
+def test_a_resumed_run(spark, folder, scratch):
+    table = Tables(spark, folder).attach(f"{scratch}/table")
+    assert len(resume_pipeline(spark, folder, table, root=f"{scratch}/resume").versions) == 2 * FILES
+    assert stored(table) == HELD + 2 * FILES
