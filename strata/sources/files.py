@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 WRITTEN_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_PATTERN = "yyyy-MM-dd"
+# Landed lines and work tables hold much text, which this packs tighter than the default.
+COMPRESSION = "zstd"
 
 
 def csv_options(null_value: str | None = None, line_end: str | None = None) -> dict[str, str]:
@@ -79,7 +81,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def write_new(df: DataFrame, path: str) -> None:
     """Write a table to a location that must not exist yet."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(path)
 
 
 def land_by_file(
@@ -91,7 +93,7 @@ def land_by_file(
     of scanning every landed line. The lines come back in ``schema``'s
     column order and types.
     """
-    lines.write.mode("errorifexists").partitionBy(file_column).parquet(path)
+    lines.write.mode("errorifexists").option("compression", COMPRESSION).partitionBy(file_column).parquet(path)
     return lines.sparkSession.read.schema(schema).parquet(path).select(*schema.names)
 
 
