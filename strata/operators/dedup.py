@@ -26,6 +26,15 @@ def newest_first(order_by: str = ORDER_BY, tiebreak: Sequence[str] = (BATCH, LIN
     return [F.col(order_by).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in tiebreak]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows out evenly by all their values, so that one task's share doesn't grow with the files they lie in.
+
+    :func:`latest_per_key` sorts what a task has read before it shuffles; a well-packed
+    file holds far more rows than its size tells.
+    """
+    return df.repartition(F.xxhash64(*df.columns))
+
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str] = (KEY,),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import blank
 from strata.operators.cleaning import clean_changes, clean_records
-from strata.operators.dedup import latest_per_key
+from strata.operators.dedup import latest_per_key, spread
 from strata.operators.quality import invalid_status
 from strata.plans.inputs import CURRENT_ROWS_SQL, VALID_EVENTS_SQL, Tables, valid_lines_sql
 from strata.schema import BATCH, DELETE_OP, KEY, LINE, OPERATION, ORDER_BY, RECORD_COLUMNS
@@ -75,7 +75,7 @@ def repair_job(spark: SparkSession, folder: str, root: str | None = None) -> Rep
     table = t.attach(f"{root}/table")
     current, faults = table.read(), _faults()
     order = [F.col(c).desc_nulls_last() for c in [ORDER_BY, *RECORD_COLUMNS]]
-    rows = latest_per_key(current.filter(F.col(KEY).isNotNull()), order=order)
+    rows = latest_per_key(spread(current.filter(F.col(KEY).isNotNull())), order=order)
 
     faulty = F.lit(False)
     for fault in faults.values():

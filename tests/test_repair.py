@@ -1,7 +1,9 @@
 """Repairing Silver from the landed files."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from strata.operators.dedup import spread
 from strata.operators.quality import quality_report
 from strata.plans.inputs import Tables
 from strata.plans.repair import REPAIRED_SNAPSHOT_SQL, repair_job
@@ -21,3 +23,13 @@ def test_repaired_silver_passes_and_matches_sql(spark, data_dir, scratch, scale)
     unkeyed = current.where("customer_id IS NULL").count()
     keys = current.where("customer_id IS NOT NULL").select("customer_id").distinct().count()
     assert len(got) + repair.quarantine.count() == keys + unkeyed
+
+
+def test_rows_of_one_large_part_are_dealt_out(spark):
+    rows = spark.range(4000).selectExpr("id", "'x' AS text").coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in spread(rows).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 4000 and max(sizes) < 1000
