@@ -26,17 +26,31 @@ def in_slices(df: DataFrame, order: Sequence[str], path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def neighbour_inside(value: Column, order: Sequence[str], following: bool = False) -> Column:
+    """``value`` of the row before (or ``following``) within a slice; NULL at its edge."""
+    return (F.lead if following else F.lag)(value).over(Window.partitionBy(SLICE).orderBy(*order))
+
+
+def _edges(sliced: DataFrame, value: Column, order: Sequence[str], following: bool) -> DataFrame:
+    """Per slice, ``value`` of the row just outside it: one row per slice, so it is broadcast."""
+    edge = (F.min_by if following else F.max_by)(value, F.struct(*order))
+    edges = sliced.groupBy(SLICE).agg(edge.alias("__edge"))
+    across = (F.lead if following else F.lag)("__edge").over(Window.orderBy(SLICE))
+    return F.broadcast(edges.select(SLICE, across.alias("__edge")))
+
+
+def with_edges(sliced: DataFrame, name: str, value: Column, order: Sequence[str], following: bool = False) -> DataFrame:
+    """Fill :func:`neighbour_inside`, held as column ``name``, at the edges of slices. The table itself is not shuffled."""
+    return sliced.join(_edges(sliced, value, order, following), SLICE, "left").withColumn(name, F.coalesce(name, "__edge")).drop("__edge")
+
+
 def with_neighbour(sliced: DataFrame, name: str, value: Column, order: Sequence[str], following: bool = False) -> DataFrame:
     """Add ``value`` of the row before (or ``following``) in the order of the whole table, as column ``name``.
 
     ``value`` must not be NULL; the table's first (or last) row gets NULL.
     """
-    inside = (F.lead if following else F.lag)(value).over(Window.partitionBy(SLICE).orderBy(*order))
-    edge = (F.min_by if following else F.max_by)(value, F.struct(*order))
-    edges = sliced.groupBy(SLICE).agg(edge.alias("__edge"))  # one row per slice
-    across = (F.lead if following else F.lag)("__edge").over(Window.orderBy(SLICE))
-    edges = edges.select(SLICE, across.alias("__edge"))
-    return sliced.withColumn(name, inside).join(edges, SLICE, "left").withColumn(name, F.coalesce(name, "__edge")).drop("__edge")
+    inside = sliced.withColumn(name, neighbour_inside(value, order, following))
+    return inside.join(_edges(sliced, value, order, following), SLICE, "left").withColumn(name, F.coalesce(name, "__edge")).drop("__edge")
 
 
 def with_position(sliced: DataFrame, name: str, groups: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.cleaning import clean_changes, clean_records
 from strata.operators.dedup import latest_per_key
-from strata.operators.slices import in_slices, with_neighbour
+from strata.operators.slices import in_slices, neighbour_inside, with_edges, with_neighbour
 from strata.plans.inputs import VALID_EVENTS_SQL, Tables, valid_lines_sql
 from strata.schema import ACTIVE_STATUS, BATCH, CHANGE_SCHEMA, DELETE_OP, KEY, LINE, LINE_SCHEMA, OPERATION, ORDER_BY, RECORD_COLUMNS
 from strata.sources.files import land_by_file, write_new
@@ -103,8 +103,10 @@ def customer_periods(said: DataFrame, work: str) -> DataFrame:
     sliced = with_neighbour(sliced, "before", F.struct(KEY, "state"), order)
     in_force = F.when(F.col(f"before.{KEY}") == F.col(KEY), F.col("before.state"))
     changes = sliced.filter(~F.col("state").eqNullSafe(in_force)).drop("before")
-    write_new(changes, f"{work}/changes")
-    changes = with_neighbour(said.sparkSession.read.parquet(f"{work}/changes"), "after", F.struct(*order), order, following=True)
+    # The slices are still together here, so looking ahead within them shuffles nothing again.
+    ahead = F.struct(*order)
+    write_new(changes.withColumn("after", neighbour_inside(ahead, order, following=True)), f"{work}/changes")
+    changes = with_edges(said.sparkSession.read.parquet(f"{work}/changes"), "after", ahead, order, following=True)
     valid_to = F.when(F.col(f"after.{KEY}") == F.col(KEY), F.col(f"after.{ORDER_BY}"))
     periods = changes.filter(F.col("state").isNotNull())
     return periods.select(
