@@ -61,15 +61,19 @@ def read_csv(
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Write delimited files with a header, values unchanged.
 
+    A file holds at most ``rows_per_file`` rows, however large the table: files whose
+    values may hold line breaks are read by one task each.
+
     NULL is written as an empty field and an empty text as ``""``, so
     :func:`read_csv` with ``multi_line`` gives the rows back.
     """
     (
         df.write.mode("errorifexists")
         .option("header", True)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

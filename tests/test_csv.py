@@ -33,3 +33,11 @@ def test_ingest_csv_lands_bronze(spark, scratch):
     assert rows[1001]["first_name"] == " Ann " and rows[1001]["updated_at"] == dt.datetime(2024, 2, 1, 10)
     assert rows[1002]["email"] is None and rows[1002]["signup_date"] is None
     assert bronze.columns == LINE_SCHEMA.names
+
+
+def test_no_file_grows_with_the_table(spark, scratch):
+    df = spark.createDataFrame(ROWS * 5, LINE_SCHEMA).coalesce(1)
+    write_csv(df, f"{scratch}/csv", rows_per_file=6)
+    back = read_csv(spark, f"{scratch}/csv", LINE_SCHEMA, multi_line=True)
+    assert len(back.inputFiles()) == 4
+    assert same_multiset([tuple(r) for r in back.collect()], ROWS * 5)
