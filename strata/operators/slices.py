@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.sources.files import write_new
+
 SLICE = "__slice"
 
 
@@ -22,7 +24,7 @@ def in_slices(df: DataFrame, order: Sequence[str], path: str) -> DataFrame:
     Slices are of about even size where ``order`` tells rows apart; rows equal
     in it share a slice. Written once, so that a lost task cannot cut the table elsewhere.
     """
-    df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()).write.parquet(path)
+    write_new(df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()), path)
     return df.sparkSession.read.parquet(path)
 
 
